@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match, scanning left to right: either a quoted field that is
-# followed by a comma or the end of the line, or a run of non-comma characters.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-_QUOTED = r'^"([\s\S]*)"$'
+# One field per match, scanning left to right over the line with a comma put in
+# front: the comma, then either a quoted field that is followed by a comma or
+# the end of the line, or a run of non-comma characters. Every match consumes
+# its comma, so an empty first field is never skipped.
+_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+_QUOTED = r'^"([\s\S]*)"\z'
 
 
 def strip_carriage_return(line: Column | str) -> Column:
@@ -27,7 +29,7 @@ def strip_carriage_return(line: Column | str) -> Column:
 def raw_csv_tokens(line: Column | str) -> Column:
     """The fields of a line as written, quotes included (array<string>)."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(c, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
 
 
 def unquote_token(token: Column) -> Column:

@@ -148,6 +148,7 @@ def test_csv_fields_match_python_csv(spark):
         '1,"Ash, Miss. Ada",female,,PC 1',
         '7,"Gum ""G"", Master. Gus",male,10,',
         ',,',
+        ',a',
         '"",x,"a,b"',
         'a b , c',
     ]
