@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tabular_insights.functions.numeric import missing_as_null
 from tabular_insights.operators.ranking import ordinal_positions
+from tabular_insights.sources.scratch import reliable_checkpoint
 
 # Dictionaries up to this many entries are applied as a literal map inside the
 # projection; larger ones are joined (and AQE decides whether to broadcast).
@@ -90,13 +91,14 @@ def fit_category_index(
     df: DataFrame, column: str, output: str, handle_invalid: str = "keep", max_literal: int = MAX_LITERAL_CATEGORIES
 ) -> CategoryIndex:
     counts = category_counts(df, column)
-    size = counts.count()
-    if size <= max_literal:
-        rows = counts.collect()  # bounded by max_literal
+    # At most max_literal + 1 rows reach the driver: enough to tell whether the
+    # dictionary is small without a separate counting job.
+    rows = counts.limit(max_literal + 1).collect()
+    if len(rows) <= max_literal:
         ordered = sorted(rows, key=lambda r: (-r["n_rows"], r[column]))
-        return CategoryIndex(column, output, size, labels=[r[column] for r in ordered], handle_invalid=handle_invalid)
-    table = category_dictionary(df, column)
-    return CategoryIndex(column, output, size, table=table, handle_invalid=handle_invalid)
+        return CategoryIndex(column, output, len(rows), labels=[r[column] for r in ordered], handle_invalid=handle_invalid)
+    table = reliable_checkpoint(category_dictionary(df, column))
+    return CategoryIndex(column, output, table.count(), table=table, handle_invalid=handle_invalid)
 
 
 def fill_with_means(df: DataFrame, values: dict[str, float | None]) -> DataFrame:

@@ -33,11 +33,22 @@ class LineLayout:
     text: str = LINE
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Round-robin an input that has fewer partitions than the cluster has
+    cores (one large file, one row group), so the per-line regular expressions
+    run in parallel. Inputs already split finer than that are left alone, so a
+    large table pays no extra shuffle."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def split_lines(lines: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:
     """Append ``_text`` (one trailing CR removed), ``_blank`` and ``_fields``."""
     text = strip_carriage_return(F.col(layout.text))
     return (
-        lines.withColumn("_text", text)
+        spread(lines).withColumn("_text", text)
         .withColumn("_blank", F.col("_text") == "")
         .withColumn("_fields", F.when(~F.col("_blank"), split_csv_fields(F.col("_text"))))
         .withColumn("_n_fields", F.coalesce(F.size("_fields"), F.lit(0)))
@@ -79,6 +90,7 @@ def field(name: str) -> Column:
     return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
 
 
+
 def header_has(name: str) -> Column:
     return F.coalesce(F.array_contains(F.col("_header"), F.lit(name)), F.lit(False))
 
@@ -120,18 +132,19 @@ class Rules:
 
 def invalid_reason(rules: Rules) -> Column:
     """Null for a valid non-blank data line; otherwise 'field_count',
-    'missing_required' or 'bad_number', checked in that order."""
+    'missing_required' or 'bad_number', checked in that order. Reads the
+    ``_f_<name>`` columns added by :func:`with_named_fields`."""
     missing = F.lit(False)
     for name in rules.required:
-        missing = missing | field(name).isNull()
+        missing = missing | F.col(f"_f_{name}").isNull()
     for name in rules.required_if_present:
-        missing = missing | (header_has(name) & field(name).isNull())
+        missing = missing | (header_has(name) & F.col(f"_f_{name}").isNull())
     bad = F.lit(False)
     for name, type_name in rules.integers.items():
-        text = field(name)
+        text = F.col(f"_f_{name}")
         bad = bad | (text.isNotNull() & typed_value(text, type_name).isNull())
     for name in rules.decimals:
-        text = field(name)
+        text = F.col(f"_f_{name}")
         bad = bad | (text.isNotNull() & typed_value(text, "double").isNull())
     return (
         F.when(F.col("_blank"), F.lit(None).cast("string"))
@@ -141,11 +154,20 @@ def invalid_reason(rules: Rules) -> Column:
     )
 
 
+def with_named_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    """Look each named field up once (``_f_<name>``), so that later checks and
+    casts read a column instead of repeating the header lookup."""
+    return df.withColumns({f"_f_{n}": field(n) for n in names})
+
+
 def classify(
     lines: DataFrame, rules: Rules, layout: LineLayout = LineLayout(), known_headers: DataFrame | None = None
 ) -> DataFrame:
-    """Data lines with header attached and ``_reason`` (null when valid or blank)."""
-    return data_lines_with_header(lines, layout, known_headers).withColumn("_reason", invalid_reason(rules))
+    """Data lines with header attached, each rule field looked up once as
+    ``_f_<name>``, and ``_reason`` (null when valid or blank)."""
+    names = list(dict.fromkeys([*rules.required, *rules.required_if_present, *rules.integers, *rules.decimals]))
+    data = with_named_fields(data_lines_with_header(lines, layout, known_headers), names)
+    return data.withColumn("_reason", invalid_reason(rules))
 
 
 def valid_only(classified: DataFrame) -> DataFrame:

@@ -89,9 +89,13 @@ def duplicate_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Loading
-def valid_versions(lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None) -> DataFrame:
-    """Valid lines of labelled (or unlabelled) files, typed, with their version columns."""
-    classified = classified_lines(lines, known_headers)
+def valid_versions(
+    lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None, classified: DataFrame | None = None
+) -> DataFrame:
+    """Valid lines of labelled (or unlabelled) files, typed, with their version
+    columns. ``classified`` reuses lines already classified."""
+    if classified is None:
+        classified = classified_lines(lines, known_headers)
     kind = lc.header_has(LABEL) if is_labelled else ~lc.header_has(LABEL)
     cols, _ = lc.typed_columns(PASSENGER_SCHEMA)
     keep = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
@@ -99,30 +103,39 @@ def valid_versions(lines: DataFrame, is_labelled: bool, known_headers: DataFrame
     return typed.select(*keep, SOURCE, *VERSION_ORDER)
 
 
-def newest_lines(lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None) -> DataFrame:
+def newest_lines(
+    lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None, classified: DataFrame | None = None
+) -> DataFrame:
     columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
-    return newest_per_key(valid_versions(lines, is_labelled, known_headers), ID, VERSION_ORDER, columns + [SOURCE])
+    versions = valid_versions(lines, is_labelled, known_headers, classified)
+    return newest_per_key(versions, ID, VERSION_ORDER, columns + [SOURCE])
 
 
 def as_versioned(table: DataFrame, columns: list[str]) -> DataFrame:
-    """A manifest as the starting point of a load: repeats collapsed to one row
-    per id, with no source and no version unless the table already carries them."""
-    extra = [SOURCE, VERSION] if VERSION in table.columns else []
+    """A manifest as the starting point of a load. A table written by an
+    earlier load already has one row per id and carries its source and
+    version; a raw manifest gets its repeats collapsed (rows sharing an id are
+    copies) and no source or version."""
+    if VERSION in table.columns:
+        return table.select(*columns, SOURCE, VERSION)
     collapsed = table.dropDuplicates([ID])
-    if extra:
-        return collapsed.select(*columns, *extra)
     version_type = "struct<created_at:timestamp,received_at:timestamp,file_name:string,line_no:bigint>"
     return collapsed.select(*columns, F.lit(None).cast("string").alias(SOURCE), F.lit(None).cast(version_type).alias(VERSION))
 
 
 def merge_manifest(
-    current: DataFrame, lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None
+    current: DataFrame,
+    lines: DataFrame,
+    is_labelled: bool,
+    known_headers: DataFrame | None = None,
+    classified: DataFrame | None = None,
 ) -> DataFrame:
     """The manifest after applying the newest valid line of each passenger;
     keeps the version columns so later loads can compare against them."""
     columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
     base = as_versioned(current, columns)
-    return merge_newest(base, newest_lines(lines, is_labelled, known_headers), ID, columns, [SOURCE])
+    newest = newest_lines(lines, is_labelled, known_headers, classified)
+    return merge_newest(base, newest, ID, columns, [SOURCE])
 
 
 def published(table: DataFrame, is_labelled: bool) -> DataFrame:
@@ -142,12 +155,17 @@ def ingest_manifests(
     ``quarantine_path``), upsert the newest version of each passenger, and
     commit each merged table as a new snapshot, all or nothing."""
     lines = spark.read.parquet(landing_path)
-    quarantined_lines(lines).write.mode("append").parquet(quarantine_path)
-    results = []
-    for root, is_labelled in ((labelled_root, True), (unlabelled_root, False)):
-        table = SnapshotTable(spark, root)
-        table.write(merge_manifest(table.read(), lines, is_labelled))
-        results.append(published(table.read(), is_labelled))
+    # Parsed and classified once, reused by the quarantine and both merges.
+    classified = classified_lines(lines).persist()
+    try:
+        lc.quarantine(classified).write.mode("append").parquet(quarantine_path)
+        results = []
+        for root, is_labelled in ((labelled_root, True), (unlabelled_root, False)):
+            table = SnapshotTable(spark, root)
+            table.write(merge_manifest(table.read(), lines, is_labelled, classified=classified))
+            results.append(published(table.read(), is_labelled))
+    finally:
+        classified.unpersist()
     return results[0], results[1]
 
 
