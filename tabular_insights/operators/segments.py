@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.functions.numeric import pearson
-
 
 def segment(df: DataFrame, keys: list[str], measures: dict[str, Column], ordered: bool = False) -> DataFrame:
     """One row per combination of ``keys`` present (null is its own group) with
@@ -44,23 +42,45 @@ def cohort_count(df: DataFrame, predicate: Column, name: str = "count") -> DataF
     return df.agg(F.count_if(predicate).alias(name))
 
 
+def _moments(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
+    """One aggregation: population variance of each column and population
+    covariance of each pair, over the rows where none of the columns is null.
+    Both use the same numerically stable running moments as ``corr``."""
+    complete = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
+    return complete.agg(
+        *[F.var_pop(c).alias(f"v_{i}") for i, c in enumerate(columns)],
+        *[F.covar_pop(a, b).alias(f"c_{k}") for k, (a, b) in enumerate(pairs)],
+    )
+
+
+def _pearson_from_moments(columns: list[str], a: str, b: str, k: int) -> Column:
+    va, vb = F.col(f"v_{columns.index(a)}"), F.col(f"v_{columns.index(b)}")
+    # A zero variance gives null rather than a division by zero.
+    return F.when((va > 0) & (vb > 0), F.col(f"c_{k}") / F.sqrt(va * vb))
+
+
 def correlations(df: DataFrame, target: str, columns: list[str], prefix: str | None = None) -> DataFrame:
     """One row of Pearson coefficients of ``target`` with each column, named
-    ``<target>_<column>``; null for a constant column."""
+    ``<target>_<column>``; null for a constant column. Rows with a null in any
+    of the columns are left out, so every coefficient uses the same rows."""
     prefix = f"{target}_" if prefix is None else prefix
-    t = F.col(target).cast("double")
-    return df.agg(*[pearson(t, F.col(c).cast("double")).alias(f"{prefix}{c}") for c in columns])
+    cols = [target] + [c for c in columns if c != target]
+    pairs = [(target, c) for c in columns]
+    moments = _moments(df, cols, pairs)
+    return moments.select(
+        *[_pearson_from_moments(cols, a, b, k).alias(f"{prefix}{b}") for k, (a, b) in enumerate(pairs)]
+    )
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per unordered pair (a before b in ``columns``): column_a,
-    column_b, pearson -- all pairs from one aggregation."""
+    column_b, pearson -- every pair from one aggregation of variances and
+    covariances. Rows with a null in any of the columns are left out."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    one = df.agg(
-        *[pearson(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
-    )
+    moments = _moments(df, columns, pairs)
     rows = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"p{i}").alias("pearson"))
-        for i, (a, b) in enumerate(pairs)
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 _pearson_from_moments(columns, a, b, k).alias("pearson"))
+        for k, (a, b) in enumerate(pairs)
     ]
-    return one.select(F.inline(F.array(*rows)))
+    return moments.select(F.inline(F.array(*rows)))

@@ -19,13 +19,16 @@ from tabular_insights.plans.passengers import (
     LABEL,
     PASSENGER_COLUMNS,
     PASSENGER_SCHEMA,
+    LABELLED,
+    MANIFEST_LINES,
+    UNLABELLED,
     UNLABELLED_COLUMNS,
     labelled,
     manifest_lines,
-    unlabelled,
 )
 from tabular_insights.sources.scratch import fresh_path
 from tabular_insights.sources.snapshots import SnapshotTable
+from tabular_insights.sources.tables import table_path
 
 PASSENGER_LINE_RULES = lc.Rules(
     required=("PassengerId", "Pclass", "SibSp", "Parch", "Name", "Sex", "Ticket"),
@@ -169,28 +172,30 @@ def ingest_manifests(
     return results[0], results[1]
 
 
-def seed_snapshot(spark: SparkSession, df: DataFrame, name: str) -> str:
+def seed_snapshot(spark: SparkSession, path: str, name: str) -> str:
+    """A new snapshot table whose first version is the Parquet table at ``path`` (adopted, not copied)."""
     root = fresh_path(spark, name)
-    SnapshotTable(spark, root).write(df)
+    SnapshotTable(spark, root).adopt(path)
     return root
 
 
 def manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landed files into copies of both manifests; the labelled result."""
-    lab = seed_snapshot(spark, labelled(spark, folder), "passengers")
-    unl = seed_snapshot(spark, unlabelled(spark, folder), "unlabelled-passengers")
+    """Load the landed files into snapshot tables that start from both
+    manifests (which are only read); the labelled result."""
+    lab = seed_snapshot(spark, table_path(folder, LABELLED), "passengers")
+    unl = seed_snapshot(spark, table_path(folder, UNLABELLED), "unlabelled-passengers")
     out, _ = ingest_manifests(
-        spark, f"{folder.rstrip('/')}/manifest_lines.parquet", lab, unl, fresh_path(spark, "manifest-quarantine")
+        spark, table_path(folder, MANIFEST_LINES), lab, unl, fresh_path(spark, "manifest-quarantine")
     )
     return out
 
 
 def manifest_ingest_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landed unlabelled files into a copy of the unlabelled manifest."""
-    lab = seed_snapshot(spark, labelled(spark, folder), "passengers")
-    unl = seed_snapshot(spark, unlabelled(spark, folder), "unlabelled-passengers")
+    """Load the landed unlabelled files into a snapshot table that starts from the unlabelled manifest."""
+    lab = seed_snapshot(spark, table_path(folder, LABELLED), "passengers")
+    unl = seed_snapshot(spark, table_path(folder, UNLABELLED), "unlabelled-passengers")
     _, out = ingest_manifests(
-        spark, f"{folder.rstrip('/')}/manifest_lines.parquet", lab, unl, fresh_path(spark, "manifest-quarantine")
+        spark, table_path(folder, MANIFEST_LINES), lab, unl, fresh_path(spark, "manifest-quarantine")
     )
     return out
 

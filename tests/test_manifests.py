@@ -97,8 +97,8 @@ def test_reingest_is_idempotent(spark, data_root, tmp_path):
     from tabular_insights.sources.snapshots import SnapshotTable
 
     folder = os.path.join(data_root, "sf0.01")
-    lab = manifests.seed_snapshot(spark, manifests.labelled(spark, folder), "passengers")
-    unl = manifests.seed_snapshot(spark, manifests.unlabelled(spark, folder), "unlabelled")
+    lab = manifests.seed_snapshot(spark, os.path.join(folder, "passengers.parquet"), "passengers")
+    unl = manifests.seed_snapshot(spark, os.path.join(folder, "unlabelled_passengers.parquet"), "unlabelled")
     landing = os.path.join(folder, "manifest_lines.parquet")
     first, _ = manifests.ingest_manifests(spark, landing, lab, unl, str(tmp_path / "q1"))
     a = sorted((tuple(r) for r in first.collect()), key=str)
