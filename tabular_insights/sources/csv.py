@@ -3,7 +3,9 @@
 The dialect quotes with ``"`` and doubles inner quotes, and never trims, so a
 name such as ``Gum ""G"", Master. Gus`` or one with edge spaces survives a
 write and read. Nulls are written as empty fields and empty strings as ``""``,
-which keeps the two apart on the way back.
+which keeps the two apart on the way back: the reader's null marker is a lone
+NUL character, so only an empty unquoted field (or a field holding exactly
+that character) reads as null.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_WRITE = {**_DIALECT, "emptyValue": '""'}
+_READ = {**_DIALECT, "nullValue": "\u0000"}
 
 
 def read_csv(
@@ -30,7 +34,7 @@ def read_csv(
     """Read headed CSV files. Without a schema every column is text unless
     ``infer`` asks for an extra inference scan. ``multiline`` allows quoted line
     breaks; each file is then one split, so write many part files."""
-    reader = spark.read.options(**_DIALECT).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**_READ).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     elif infer:
@@ -49,4 +53,4 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     Tasks write their own part files in parallel; ``single_file`` funnels the
     rows through one task and is meant only for small outputs."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_DIALECT).csv(path)
+    out.write.mode("overwrite").options(**_WRITE).csv(path)

@@ -172,3 +172,28 @@ def duplicate_files(lines):
         first = min(members)
         out += [(f, first, len(content[f])) for f in members if f != first]
     return sorted(out)
+
+
+def inferred_types(lines):
+    hdrs = headers(lines)
+    values = defaultdict(list)
+    for r, header, fields, reason in classify(lines):
+        if reason in ("blank", "field_count"):
+            continue
+        for i, v in enumerate(fields):
+            if v is not None:
+                values[(r["file_name"], i)].append(v)
+    out = []
+    for f, header in hdrs.items():
+        for i, name in enumerate(header):
+            vs = values.get((f, i), [])
+            if vs and all(as_int(v, 32) is not None for v in vs):
+                kind = "int"
+            elif vs and all(as_int(v, 64) is not None for v in vs):
+                kind = "bigint"
+            elif vs and all(as_double(v) is not None for v in vs):
+                kind = "double"
+            else:
+                kind = "string"
+            out.append((f, i + 1, name, kind))
+    return sorted(out, key=str)

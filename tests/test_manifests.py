@@ -106,3 +106,9 @@ def test_reingest_is_idempotent(spark, data_root, tmp_path):
     b = sorted((tuple(r) for r in second.collect()), key=str)
     assert a == b
     assert SnapshotTable(spark, lab).current_version() == 3
+
+
+def test_inferred_types(spark, case):
+    folder, lines = case
+    got = sorted((tuple(r) for r in manifests.csv_infer_types(spark, folder).collect()), key=str)
+    assert got == ref.inferred_types(lines)
