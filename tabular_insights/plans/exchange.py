@@ -22,3 +22,20 @@ def passengers_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     df = labelled(spark, folder).select(*[f.name for f in PASSENGER_SCHEMA.fields])
     out = write_and_read_back(df, fresh_path(spark, "passengers-csv"))
     return out.select(*[out[f.name].cast(f.dataType).alias(f.name) for f in PASSENGER_SCHEMA.fields])
+
+
+def _passengers_as_csv(spark: SparkSession, folder: str) -> str:
+    path = fresh_path(spark, "passengers-csv")
+    write_csv(labelled(spark, folder), path)
+    return path
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled manifest written as CSV and read back with type inference
+    (an extra pass over the files decides each column's type)."""
+    return read_csv(spark, _passengers_as_csv(spark, folder), infer=True)
+
+
+def csv_scan_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled manifest written as CSV and read back with every column as text."""
+    return read_csv(spark, _passengers_as_csv(spark, folder))

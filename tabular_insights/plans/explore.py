@@ -1,11 +1,12 @@
-"""The exploration job: profile the raw manifest, preprocess it once and run
-the thirteen numbered analyses over the preprocessed copy.
+"""The exploration job: profile the raw manifest, preprocess it and run the
+thirteen numbered analyses over the preprocessed table.
 
-The preprocessed table is checkpointed to the shared checkpoint folder, so the
-analyses read it instead of recomputing the fill and the index, and a lost
-executor does not send them back to the raw scan. :func:`explore` returns the
-reports by name; :func:`explore_job` stacks them into one long table of
-(report, segment, measure, value) rows.
+Preprocessing is fitted once (one aggregation for the fill values, one for
+the Sex dictionary) and then applied as literal projections, so each analysis
+re-reads only the Parquet columns it needs rather than a materialised copy of
+the whole table. :func:`explore` returns the reports by name;
+:func:`explore_job` stacks them into one long table of (report, segment,
+measure, value) rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from tabular_insights.operators.features import preprocess
 from tabular_insights.operators.segments import correlations, segment, top_segments, value_counts
 from tabular_insights.plans import profiling, reports
 from tabular_insights.plans.passengers import ID, LABEL, labelled, measures
-from tabular_insights.sources.scratch import reliable_checkpoint
 
 
 def explore(raw: DataFrame) -> dict[str, DataFrame]:
@@ -28,7 +28,7 @@ def explore(raw: DataFrame) -> dict[str, DataFrame]:
         "null_counts": profile.null_counts(raw),
         "age_stats": profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS),
     }
-    prepared = reliable_checkpoint(reports.with_age_group(preprocess(raw)))
+    prepared = reports.with_age_group(preprocess(raw))
     by_class = segment(prepared, ["Pclass"], measures("AverageFare", "SurvivalPercentage"), ordered=True)
     by_band = segment(prepared, [reports.AGE_GROUP], measures("AverageFare", "SurvivalPercentage", "TotalPassengers"), ordered=True)
     out.update(

@@ -14,6 +14,7 @@ The jobs mirror a train / score / evaluate workflow over saved artefacts:
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tabular_insights.operators.evaluation import classification_metrics, pair_c
 from tabular_insights.operators.features import Preprocessing, fit_preprocessing, preprocess
 from tabular_insights.operators.model import (
     SurvivalModel,
+    assemble,
     coefficient_table,
     fit_classifier,
     predict,
@@ -61,6 +63,13 @@ def scoring_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return preprocess(unlabelled(spark, folder)).select(ID, *FEATURES)
 
 
+def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's feature vector of every labelled row, unpacked into an array
+    in feature order (Pclass, SexIndex, Age, Fare, FamilySize)."""
+    vectors = assemble(preprocess(labelled(spark, folder)), FEATURES)
+    return vectors.select(ID, LABEL, vector_to_array("features").alias("features"))
+
+
 # Training
 def fit_model(df: DataFrame) -> SurvivalModel:
     prep = fit_preprocessing(df)
