@@ -72,13 +72,21 @@ def evaluate_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_prediction_folder(
-    spark: SparkSession, labels_path: str, predictions_folder: str, run_id: int = 1
+    spark: SparkSession, labels_path: str, predictions: str, run_id: int = 1, fmt: str = "csv"
 ) -> DataFrame:
-    """Evaluate a folder of headed prediction CSV parts (``PassengerId``,
-    ``Survived_Prediction``) against a label table in Parquet."""
-    labels = spark.read.parquet(labels_path)
-    preds = read_csv_parts(spark, predictions_folder, f"{ID} long, {PREDICTION} string")
-    return evaluate_runs(labels, preds.withColumn(RUN, F.lit(run_id).cast("long")))
+    """Evaluate predictions (``PassengerId``, ``Survived_Prediction``) against a
+    label table in Parquet. ``predictions`` is a folder of headed CSV parts
+    (``fmt="csv"``, all parts read as one table) or a Parquet table; a
+    ``run_id`` column, when present, keeps runs apart."""
+    labels = spark.read.parquet(labels_path).select(ID, F.col(LABEL).cast("string").alias(LABEL))
+    if fmt == "csv":
+        preds = read_csv_parts(spark, predictions, f"{ID} long, {PREDICTION} string")
+    else:
+        preds = spark.read.parquet(predictions)
+    preds = preds.withColumn(PREDICTION, F.col(PREDICTION).cast("string"))
+    if RUN not in preds.columns:
+        preds = preds.withColumn(RUN, F.lit(run_id).cast("long"))
+    return evaluate_runs(labels, preds)
 
 
 def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,3 +100,17 @@ def test_train_fit_metrics_pair_repeats(spark, folder):
     ids = pd.read_parquet(os.path.join(folder, "passengers.parquet"))["PassengerId"].value_counts()
     assert row["n_pairs"] == int((ids**2).sum())
     assert abs(row["weighted_recall"] - row["accuracy"]) < 1e-12
+
+
+def test_command_line_train_score_evaluate(spark, folder, tmp_path):
+    from tabular_insights.__main__ import main
+
+    model, out = str(tmp_path / "model"), str(tmp_path / "scores")
+    assert main(["train", os.path.join(folder, "passengers.parquet"), model]) == 0
+    assert main(["score", model, os.path.join(folder, "unlabelled_passengers.parquet"), out, "--stats", "train"]) == 0
+    scores = spark.read.option("header", True).csv(out)
+    assert scores.count() == spark.read.parquet(os.path.join(folder, "unlabelled_passengers.parquet")).count()
+    from tabular_insights.plans.scoring_runs import evaluate_prediction_folder
+
+    row = evaluate_prediction_folder(spark, os.path.join(folder, "outcomes.parquet"), out).first()
+    assert row["n_pairs"] > 0 and 0.5 < row["accuracy"] <= 1.0
