@@ -1,13 +1,11 @@
 """Column expressions built from Spark's own functions (no Python UDFs)."""
 
 from tabular_insights.functions.numeric import (
-    as_double,
     is_decimal_text,
     is_integer_text,
     missing_as_null,
     parse_decimal,
     parse_integer,
-    pearson,
     round_half_away,
     trim_space,
 )
@@ -15,14 +13,12 @@ from tabular_insights.functions.bands import ten_year_band, band_labels
 from tabular_insights.functions.csvtext import split_csv_fields, strip_carriage_return
 
 __all__ = [
-    "as_double",
     "band_labels",
     "is_decimal_text",
     "is_integer_text",
     "missing_as_null",
     "parse_decimal",
     "parse_integer",
-    "pearson",
     "round_half_away",
     "split_csv_fields",
     "strip_carriage_return",

@@ -1,8 +1,7 @@
 """Numeric column helpers that stay inside whole-stage code generation.
 
-Spark 4 runs with ANSI mode on, where a bad cast or a division by zero raises.
-The helpers here never raise on dirty data: text is checked against a pattern
-before it is cast, and divisions go through ``try_divide``.
+Spark 4 runs with ANSI mode on, where a bad cast raises. The helpers here
+never raise on dirty data: text is checked against a pattern before it is cast.
 """
 
 from __future__ import annotations
@@ -56,22 +55,6 @@ def missing_as_null(c: Column | str) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def as_double(c: Column | str) -> Column:
-    return _col(c).try_cast("double")
-
-
 def round_half_away(c: Column | str, places: int = 2) -> Column:
     """Round half away from zero (Spark's ``round`` is HALF_UP on the decimal value)."""
     return F.round(_col(c), places)
-
-
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation that gives null, not an error, for a constant column.
-
-    Built from the regression sums so that a zero variance divides through
-    ``try_divide`` instead of raising under ANSI mode.
-    """
-    xc, yc = _col(x), _col(y)
-    sxy = F.regr_sxy(yc, xc)
-    denom = F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc))
-    return F.when(denom > 0, F.try_divide(sxy, denom))

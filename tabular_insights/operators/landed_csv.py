@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabular_insights.functions.csvtext import split_csv_fields, strip_carriage_return
-from tabular_insights.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
+from tabular_insights.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal, parse_integer
 
 FILE, LINE_NO, LINE = "file_name", "line_no", "line"
 INT_RANGE = (-(2**31), 2**31 - 1)
@@ -100,12 +100,11 @@ def right_field_count() -> Column:
 
 
 def typed_value(text: Column, type_name: str) -> Column:
-    """Parse field text by type; null when it does not parse (never an error)."""
+    """Parse field text by type, untrimmed; null when it does not parse (never an error)."""
     if type_name in ("int", "integer", "bigint", "long"):
-        cast_to = "bigint" if type_name in ("bigint", "long") else "int"
-        return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(cast_to))
+        return parse_integer(text, "bigint" if type_name in ("bigint", "long") else "int")
     if type_name == "double":
-        return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+        return parse_decimal(text, trim=False)
     return text
 
 
