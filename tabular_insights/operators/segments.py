@@ -19,6 +19,24 @@ def segment(df: DataFrame, keys: list[str], measures: dict[str, Column], ordered
     return out.orderBy(*[F.asc_nulls_first(k) for k in keys]) if ordered else out
 
 
+def segments_in_one_pass(
+    df: DataFrame, key_sets: dict[str, list[str]], measures: dict[str, Column]
+) -> dict[str, DataFrame]:
+    """Several segment reports from one scan: a GROUPING SETS aggregation over
+    every key set, split back into one DataFrame per name by ``grouping_id()``
+    (so a null key in the data is never mistaken for a dropped key). The
+    reports share the scan and the partial aggregation; Spark reuses the
+    shuffle between them."""
+    keys = list(dict.fromkeys(k for ks in key_sets.values() for k in ks))
+    grouped = df.groupingSets([[F.col(k) for k in ks] for ks in key_sets.values()], *[F.col(k) for k in keys])
+    combined = grouped.agg(F.grouping_id().alias("_gid"), *[expr.alias(name) for name, expr in measures.items()])
+    out = {}
+    for name, ks in key_sets.items():
+        mask = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
+        out[name] = combined.filter(F.col("_gid") == mask).select(*ks, *measures.keys())
+    return out
+
+
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
 

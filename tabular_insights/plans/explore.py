@@ -2,9 +2,9 @@
 thirteen numbered analyses over the preprocessed table.
 
 Preprocessing is fitted once (one aggregation for the fill values, one for
-the Sex dictionary) and then applied as literal projections, so each analysis
-re-reads only the Parquet columns it needs rather than a materialised copy of
-the whole table. :func:`explore` returns the reports by name;
+the Sex dictionary) and then applied as literal projections. The segment
+analyses come from one grouping-sets aggregation, so the table is scanned once
+for all of them, reading only the Parquet columns they need. :func:`explore` returns the reports by name;
 :func:`explore_job` stacks them into one long table of (report, segment,
 measure, value) rows.
 """
@@ -16,11 +16,24 @@ from pyspark.sql import functions as F
 
 from tabular_insights.operators import profile
 from tabular_insights.operators.features import preprocess
-from tabular_insights.operators.segments import correlations, segment, top_segments, value_counts
+from tabular_insights.operators.segments import correlations, segments_in_one_pass, top_segments
 from tabular_insights.plans import profiling, reports
 from tabular_insights.plans.passengers import ID, LABEL, labelled, measures
 
 
+# The key sets of the segment analyses, all answered by one grouping-sets pass.
+SEGMENT_KEYS = {
+    "class": ["Pclass"],
+    "band": [reports.AGE_GROUP],
+    "survived": [LABEL],
+    "port": ["Embarked"],
+    "sex": ["Sex"],
+    "family": ["FamilySize"],
+    "class_sex": ["Pclass", "Sex"],
+    "class_port": ["Pclass", "Embarked"],
+}
+
+
 def explore(raw: DataFrame) -> dict[str, DataFrame]:
     out: dict[str, DataFrame] = {
         "row_count": profile.row_count(raw, ID),
@@ -29,32 +42,42 @@ def explore(raw: DataFrame) -> dict[str, DataFrame]:
         "age_stats": profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS),
     }
     prepared = reports.with_age_group(preprocess(raw))
-    by_class = segment(prepared, ["Pclass"], measures("AverageFare", "SurvivalPercentage"), ordered=True)
-    by_band = segment(prepared, [reports.AGE_GROUP], measures("AverageFare", "SurvivalPercentage", "TotalPassengers"), ordered=True)
+    seg = segments_in_one_pass(
+        prepared, SEGMENT_KEYS, measures("AverageFare", "SurvivalPercentage", "TotalPassengers", "SurvivalFraction")
+    )
+
+    def ordered(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
+
+    rate = F.col("SurvivalPercentage").alias("SurvivalRate")
     out.update(
         {
-            "1_fare_by_class": by_class.select("Pclass", "AverageFare"),
-            "2_survival_pct_by_class": by_class.select("Pclass", "SurvivalPercentage"),
-            "2_top_survival_class": top_segments(by_class, "SurvivalPercentage", ["Pclass"]).select("Pclass", "SurvivalPercentage"),
+            "1_fare_by_class": ordered(seg["class"].select("Pclass", "AverageFare"), ["Pclass"]),
+            "2_survival_pct_by_class": ordered(seg["class"].select("Pclass", "SurvivalPercentage"), ["Pclass"]),
+            "2_top_survival_class": top_segments(seg["class"], "SurvivalPercentage", ["Pclass"]).select(
+                "Pclass", "SurvivalPercentage"
+            ),
             "3_cohort_rose": reports.cohort_counts(raw, 17, 18, {"Parch": 1, "SibSp": 0, "Sex": "female", "Pclass": 1, LABEL: 1}),
             "4_cohort_jack": reports.cohort_counts(raw, 19, 21, {"Parch": 0, "SibSp": 0, "Sex": "male", "Pclass": 3, LABEL: 0}),
-            "5_age_band_stats": by_band,
-            "5_top_survival_age_band": top_segments(by_band, "SurvivalPercentage", [reports.AGE_GROUP]).select(
+            "5_age_band_stats": ordered(
+                seg["band"].select(reports.AGE_GROUP, "AverageFare", "SurvivalPercentage", "TotalPassengers"),
+                [reports.AGE_GROUP],
+            ),
+            "5_top_survival_age_band": top_segments(seg["band"], "SurvivalPercentage", [reports.AGE_GROUP]).select(
                 reports.AGE_GROUP, "SurvivalPercentage"
             ),
-            "6_value_counts_survived": value_counts(prepared, LABEL),
-            "6_value_counts_class": value_counts(prepared, "Pclass"),
-            "6_value_counts_port": value_counts(prepared, "Embarked"),
+            "6_value_counts_survived": seg["survived"].select(LABEL, F.col("TotalPassengers").alias("count")),
+            "6_value_counts_class": seg["class"].select("Pclass", F.col("TotalPassengers").alias("count")),
+            "6_value_counts_port": seg["port"].select("Embarked", F.col("TotalPassengers").alias("count")),
             "7_target_correlations": correlations(prepared, LABEL, reports.CORRELATED),
-            "8_survival_by_sex": segment(prepared, ["Sex"], measures("SurvivalRate", "TotalPassengers", "SurvivalFraction")),
-            "9_survival_by_port": segment(
-                prepared, ["Embarked"], measures("SurvivalRate", "AverageFare", "TotalPassengers", "SurvivalFraction")
-            ),
-            "10_survival_by_class": segment(prepared, ["Pclass"], measures("SurvivalRate", "TotalPassengers", "SurvivalFraction")),
-            "11_family_size_counts": segment(prepared, ["FamilySize"], measures("TotalPassengers")),
-            "12_fare_by_class_sex": segment(prepared, ["Pclass", "Sex"], measures("AverageFare", "TotalPassengers", "SurvivalRate")),
-            "13_fare_by_class_port": segment(
-                prepared, ["Pclass", "Embarked"], measures("AverageFare", "TotalPassengers", "SurvivalRate"), ordered=True
+            "8_survival_by_sex": seg["sex"].select("Sex", rate, "TotalPassengers", "SurvivalFraction"),
+            "9_survival_by_port": seg["port"].select("Embarked", rate, "AverageFare", "TotalPassengers", "SurvivalFraction"),
+            "10_survival_by_class": seg["class"].select("Pclass", rate, "TotalPassengers", "SurvivalFraction"),
+            "11_family_size_counts": seg["family"].select("FamilySize", "TotalPassengers"),
+            "12_fare_by_class_sex": seg["class_sex"].select("Pclass", "Sex", "AverageFare", "TotalPassengers", rate),
+            "13_fare_by_class_port": ordered(
+                seg["class_port"].select("Pclass", "Embarked", "AverageFare", "TotalPassengers", rate),
+                ["Pclass", "Embarked"],
             ),
         }
     )

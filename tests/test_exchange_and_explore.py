@@ -55,3 +55,22 @@ def test_explore_job_matches_the_single_reports(spark, data_root):
         assert fares[f"Pclass={r['Pclass']}"] == r["AverageFare"]
     names = {r["report"] for r in stacked.select("report").distinct().collect()}
     assert {"row_count", "describe", "null_counts", "age_stats", "7_target_correlations", "13_fare_by_class_port"} <= names
+
+
+@pytest.mark.parametrize(
+    "report,query,keys",
+    [
+        ("2_survival_pct_by_class", reports.survival_pct_by_class, ["Pclass"]),
+        ("5_age_band_stats", reports.age_band_stats, ["AgeGroup"]),
+        ("6_value_counts_port", reports.value_counts_port, ["Embarked"]),
+        ("9_survival_by_port", reports.survival_by_port, ["Embarked"]),
+        ("12_fare_by_class_sex", reports.fare_by_class_sex, ["Pclass", "Sex"]),
+        ("13_fare_by_class_port", reports.fare_by_class_port, ["Pclass", "Embarked"]),
+    ],
+)
+def test_one_pass_segments_equal_the_single_reports(spark, data_root, report, query, keys):
+    folder = os.path.join(data_root, "odd")
+    one_pass = explore.explore(spark.read.parquet(os.path.join(folder, "passengers.parquet")))[report]
+    single = query(spark, folder)
+    assert one_pass.columns == single.columns
+    assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
