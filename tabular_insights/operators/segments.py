@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_insights.sources.scratch import reliable_checkpoint
+
 
 def segment(df: DataFrame, keys: list[str], measures: dict[str, Column], ordered: bool = False) -> DataFrame:
     """One row per combination of ``keys`` present (null is its own group) with
@@ -24,12 +26,17 @@ def segments_in_one_pass(
 ) -> dict[str, DataFrame]:
     """Several segment reports from one scan: a GROUPING SETS aggregation over
     every key set, split back into one DataFrame per name by ``grouping_id()``
-    (so a null key in the data is never mistaken for a dropped key). The
-    reports share the scan and the partial aggregation; Spark reuses the
-    shuffle between them."""
+    (so a null key in the data is never mistaken for a dropped key).
+
+    The aggregated groups are checkpointed once (a reliable checkpoint of the
+    small grouped result, not of the input): otherwise the optimizer pushes
+    each report's ``grouping_id`` filter below the aggregation and every
+    report would scan the input again."""
     keys = list(dict.fromkeys(k for ks in key_sets.values() for k in ks))
     grouped = df.groupingSets([[F.col(k) for k in ks] for ks in key_sets.values()], *[F.col(k) for k in keys])
-    combined = grouped.agg(F.grouping_id().alias("_gid"), *[expr.alias(name) for name, expr in measures.items()])
+    combined = reliable_checkpoint(
+        grouped.agg(F.grouping_id().alias("_gid"), *[expr.alias(name) for name, expr in measures.items()])
+    )
     out = {}
     for name, ks in key_sets.items():
         mask = sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in ks)
