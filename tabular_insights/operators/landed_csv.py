@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabular_insights.functions.csvtext import split_csv_fields, strip_carriage_return
+from tabular_insights.sources.tables import spread
 from tabular_insights.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, parse_decimal, parse_integer
 
 FILE, LINE_NO, LINE = "file_name", "line_no", "line"
@@ -33,17 +34,6 @@ class LineLayout:
     text: str = LINE
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Round-robin an input that has fewer partitions than the cluster has
-    cores (one large file, one row group), so the per-line regular expressions
-    run in parallel. Inputs already split finer than that are left alone, so a
-    large table pays no extra shuffle."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def split_lines(lines: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:
     """Append ``_text`` (one trailing CR removed), ``_blank`` and ``_fields``."""
     text = strip_carriage_return(F.col(layout.text))
