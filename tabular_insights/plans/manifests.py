@@ -149,24 +149,38 @@ def published(table: DataFrame, is_labelled: bool) -> DataFrame:
 def ingest_manifests(
     spark: SparkSession,
     landing_path: str,
-    labelled_root: str,
-    unlabelled_root: str,
+    labelled_root: str | None,
+    unlabelled_root: str | None,
     quarantine_path: str,
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame | None, DataFrame | None]:
     """Load landed lines (a Parquet table of manifest lines) into the labelled
     and unlabelled snapshot tables: quarantine invalid lines (appended to
     ``quarantine_path``), upsert the newest version of each passenger, and
-    commit each merged table as a new snapshot, all or nothing."""
+    commit each merged table as a new snapshot, all or nothing. A table whose
+    root is None is left out."""
     lines = spark.read.parquet(landing_path)
-    # Parsed and classified once, reused by the quarantine and both merges.
+    # Parsed and classified once, reused by the quarantine and both merges;
+    # each table's newest versions are computed once for the three joins of its merge.
     classified = classified_lines(lines).persist()
     try:
         lc.quarantine(classified).write.mode("append").parquet(quarantine_path)
         results = []
         for root, is_labelled in ((labelled_root, True), (unlabelled_root, False)):
+            if root is None:
+                results.append(None)
+                continue
+            columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
             table = SnapshotTable(spark, root)
-            table.write(merge_manifest(table.read(), lines, is_labelled, classified=classified))
-            results.append(published(table.read(), is_labelled))
+            current = table.current_version()
+            if current is None:
+                raise FileNotFoundError(f"no committed snapshot under {root}")
+            newest = newest_lines(lines, is_labelled, classified=classified).persist()
+            try:
+                base = as_versioned(table.read(current), columns)
+                written = table.write(merge_newest(base, newest, ID, columns, [SOURCE]), version=current + 1)
+            finally:
+                newest.unpersist()
+            results.append(published(table.read(written), is_labelled))
     finally:
         classified.unpersist()
     return results[0], results[1]
@@ -175,7 +189,7 @@ def ingest_manifests(
 def seed_snapshot(spark: SparkSession, path: str, name: str) -> str:
     """A new snapshot table whose first version is the Parquet table at ``path`` (adopted, not copied)."""
     root = fresh_path(spark, name)
-    SnapshotTable(spark, root).adopt(path)
+    SnapshotTable(spark, root).adopt(path, version=1)
     return root
 
 
@@ -192,10 +206,9 @@ def manifest_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def manifest_ingest_unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     """Load the landed unlabelled files into a snapshot table that starts from the unlabelled manifest."""
-    lab = seed_snapshot(spark, table_path(folder, LABELLED), "passengers")
     unl = seed_snapshot(spark, table_path(folder, UNLABELLED), "unlabelled-passengers")
     _, out = ingest_manifests(
-        spark, table_path(folder, MANIFEST_LINES), lab, unl, fresh_path(spark, "manifest-quarantine")
+        spark, table_path(folder, MANIFEST_LINES), None, unl, fresh_path(spark, "manifest-quarantine")
     )
     return out
 
