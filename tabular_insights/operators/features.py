@@ -75,8 +75,10 @@ class CategoryIndex:
     def apply(self, df: DataFrame) -> DataFrame:
         if self.labels is not None:
             return df.withColumn(self.output, self.index_column())
+        # The dictionary holds no nulls, so a plain equi-join leaves null values unmatched.
+        # A value holding most rows makes one join key hot; AQE splits that partition.
         lookup = self.table.select(F.col(self.column).alias("_cat_value"), F.col("index").alias("_cat_index"))
-        joined = df.join(lookup, df[self.column].eqNullSafe(lookup["_cat_value"]), "left")
+        joined = df.join(lookup, df[self.column] == lookup["_cat_value"], "left")
         return joined.withColumn(self.output, self._unknown(F.col("_cat_index"))).drop("_cat_value", "_cat_index")
 
     def dictionary(self, spark: SparkSession) -> DataFrame:
