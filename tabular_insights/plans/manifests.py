@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tabular_insights.operators import landed_csv as lc
 from tabular_insights.operators.upsert import VERSION, merge_newest, newest_per_key
@@ -146,6 +147,17 @@ def published(table: DataFrame, is_labelled: bool) -> DataFrame:
     return table.select(SOURCE, *columns)
 
 
+def append_new_quarantined(spark: SparkSession, quarantined: DataFrame, path: str) -> None:
+    """Append quarantined lines not already in the quarantine table at ``path``,
+    so loading the same landed files twice quarantines each line once."""
+    try:
+        existing = spark.read.parquet(path).select("file_name", "line_no")
+        quarantined = quarantined.join(existing, ["file_name", "line_no"], "left_anti")
+    except AnalysisException:
+        pass
+    quarantined.write.mode("append").parquet(path)
+
+
 def ingest_manifests(
     spark: SparkSession,
     landing_path: str,
@@ -163,7 +175,7 @@ def ingest_manifests(
     # each table's newest versions are computed once for the three joins of its merge.
     classified = classified_lines(lines).persist()
     try:
-        lc.quarantine(classified).write.mode("append").parquet(quarantine_path)
+        append_new_quarantined(spark, lc.quarantine(classified), quarantine_path)
         results = []
         for root, is_labelled in ((labelled_root, True), (unlabelled_root, False)):
             if root is None:

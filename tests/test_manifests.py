@@ -100,11 +100,14 @@ def test_reingest_is_idempotent(spark, data_root, tmp_path):
     lab = manifests.seed_snapshot(spark, os.path.join(folder, "passengers.parquet"), "passengers")
     unl = manifests.seed_snapshot(spark, os.path.join(folder, "unlabelled_passengers.parquet"), "unlabelled")
     landing = os.path.join(folder, "manifest_lines.parquet")
-    first, _ = manifests.ingest_manifests(spark, landing, lab, unl, str(tmp_path / "q1"))
+    quarantine = str(tmp_path / "quarantine")
+    first, _ = manifests.ingest_manifests(spark, landing, lab, unl, quarantine)
     a = sorted((tuple(r) for r in first.collect()), key=str)
-    second, _ = manifests.ingest_manifests(spark, landing, lab, unl, str(tmp_path / "q2"))
+    n_quarantined = spark.read.parquet(quarantine).count()
+    second, _ = manifests.ingest_manifests(spark, landing, lab, unl, quarantine)
     b = sorted((tuple(r) for r in second.collect()), key=str)
     assert a == b
+    assert spark.read.parquet(quarantine).count() == n_quarantined > 0
     assert SnapshotTable(spark, lab).current_version() == 3
 
 
