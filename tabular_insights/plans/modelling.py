@@ -73,6 +73,9 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 # Training
 def fit_model(df: DataFrame) -> SurvivalModel:
     prep = fit_preprocessing(df)
+    empty = [c for c, v in prep.fill_values.items() if v is None]
+    if empty:
+        raise ValueError(f"cannot fill {', '.join(empty)}: the training table has no non-null value to average")
     pipeline = fit_classifier(prep.transform(df), FEATURES, LABEL)
     return SurvivalModel(pipeline, prep)
 

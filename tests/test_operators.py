@@ -161,3 +161,13 @@ def test_csv_fields_match_python_csv(spark):
         assert [f if f is not None else "" for f in fields] == expected
         assert len(fields) == len(expected)
         assert all((f is None) == (r == "") for f, r in zip(fields, raw)) or '"' in line
+
+
+def test_training_names_a_column_it_cannot_fill(spark):
+    from tabular_insights.plans.modelling import fit_model
+    from tabular_insights.plans.passengers import PASSENGER_SCHEMA
+
+    rows = [(1, 1, 1, "A, Mr. B", "male", None, 0, 0, "1", 5.0, None, "S"),
+            (2, 0, 3, "C, Mr. D", "female", None, 0, 0, "2", 7.0, None, "S")]
+    with pytest.raises(ValueError, match="Age"):
+        fit_model(spark.createDataFrame(rows, PASSENGER_SCHEMA))
