@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from tabular_insights.functions.numeric import missing_as_null, round_half_away
 from tabular_insights.operators.ranking import cumulative_sum
+from tabular_insights.sources.scratch import reliable_checkpoint
 
 # Relative rank error of percentile_approx is 1/accuracy.
 MEDIAN_ACCURACY = 10_000
@@ -38,15 +39,14 @@ def column_means(df: DataFrame, columns: list[str], suffix: str = "_mean") -> Da
     return df.agg(*[F.avg(missing_as_null(F.col(c).cast("double"))).alias(f"{c}{suffix}") for c in columns])
 
 
-def describe(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: count of non-null values; for numeric columns mean,
-    sample stddev, min and max as doubles; for text columns min and max in
-    code point order. One aggregation for all columns, then unpivoted."""
+def _describe_parts(df: DataFrame, columns: list[str]) -> tuple[list[Column], list[Column]]:
+    """Aggregates for :func:`describe` and the row structs that read them back."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     aggs: list[Column] = []
     rows: list[Column] = []
     null_d = F.lit(None).cast("double")
     null_s = F.lit(None).cast("string")
+    names = ["mean", "stddev", "min_num", "max_num", "min_text", "max_text"]
     for i, c in enumerate(columns):
         col = F.col(c)
         aggs.append(F.count(col).alias(f"n{i}"))
@@ -63,7 +63,6 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
             x = col.cast(StringType())
             aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
             fields = [null_d, null_d, null_d, null_d, F.col(f"lo{i}"), F.col(f"hi{i}")]
-        names = ["mean", "stddev", "min_num", "max_num", "min_text", "max_text"]
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -71,9 +70,32 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
                 *[v.alias(n) for v, n in zip(fields, names)],
             )
         )
+    return aggs, rows
+
+
+def describe(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column: count of non-null values; for numeric columns mean,
+    sample stddev, min and max as doubles; for text columns min and max in
+    code point order. One aggregation for all columns, then unpivoted."""
+    aggs, rows = _describe_parts(df, columns)
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
+def profile_in_one_pass(df: DataFrame, id_col: str, describe_columns: list[str]) -> dict[str, DataFrame]:
+    """Row count, null counts and column summaries from one scan: a single
+    aggregation whose one-row result is checkpointed and read back as the
+    three reports ``row_count``, ``null_counts`` and ``describe``."""
+    aggs, rows = _describe_parts(df, describe_columns)
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null{i}") for i, c in enumerate(df.columns)]
+    counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(id_col)).alias("distinct_ids")]
+    one = reliable_checkpoint(df.agg(*counts, *nulls, *aggs))
+    return {
+        "row_count": one.select("rows", "distinct_ids"),
+        "null_counts": one.select(*[F.col(f"null{i}").alias(c) for i, c in enumerate(df.columns)]),
+        "describe": one.select(F.inline(F.array(*rows))),
+    }
+
+
 def _distribution_measures(value: Column, accuracy: int) -> list[Column]:
     v = missing_as_null(value)
     return [

@@ -35,12 +35,8 @@ SEGMENT_KEYS = {
 
 
 def explore(raw: DataFrame) -> dict[str, DataFrame]:
-    out: dict[str, DataFrame] = {
-        "row_count": profile.row_count(raw, ID),
-        "describe": profile.describe(raw, profiling.DESCRIBED),
-        "null_counts": profile.null_counts(raw),
-        "age_stats": profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS),
-    }
+    out: dict[str, DataFrame] = profile.profile_in_one_pass(raw, ID, profiling.DESCRIBED)
+    out["age_stats"] = profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS)
     prepared = reports.with_age_group(preprocess(raw))
     seg = segments_in_one_pass(
         prepared, SEGMENT_KEYS, measures("AverageFare", "SurvivalPercentage", "TotalPassengers", "SurvivalFraction")

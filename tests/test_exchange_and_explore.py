@@ -74,3 +74,18 @@ def test_one_pass_segments_equal_the_single_reports(spark, data_root, report, qu
     single = query(spark, folder)
     assert one_pass.columns == single.columns
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
+
+
+def test_one_pass_profile_equals_the_single_profiles(spark, data_root):
+    from tabular_insights.operators import profile
+
+    folder = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "passengers.parquet"))
+    one = profile.profile_in_one_pass(raw, "PassengerId", profiling.DESCRIBED)
+    assert one["row_count"].collect() == profiling.passenger_row_count(spark, folder).collect()
+    assert one["null_counts"].collect() == profiling.null_counts(spark, folder).collect()
+    got = {r["column_name"]: r for r in one["describe"].collect()}
+    for r in profiling.describe_columns(spark, folder).collect():
+        for k, v in r.asDict().items():
+            # Sums merge in a different order in the combined aggregation.
+            assert got[r["column_name"]][k] == v or math.isclose(got[r["column_name"]][k], v, rel_tol=1e-12)
