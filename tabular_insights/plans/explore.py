@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.operators import profile
-from tabular_insights.operators.features import preprocess
+from tabular_insights.operators.features import fit_preprocessing
 from tabular_insights.operators.segments import correlations, segments_in_one_pass, top_segments
 from tabular_insights.plans import profiling, reports
 from tabular_insights.plans.passengers import ID, LABEL, labelled, measures
@@ -37,7 +37,9 @@ SEGMENT_KEYS = {
 def explore(raw: DataFrame) -> dict[str, DataFrame]:
     out: dict[str, DataFrame] = profile.profile_in_one_pass(raw, ID, profiling.DESCRIBED)
     out["age_stats"] = profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS)
-    prepared = reports.with_age_group(preprocess(raw))
+    fitted = fit_preprocessing(raw)
+    prepared = reports.with_age_group(fitted.transform(raw))
+    age_mean = fitted.fill_values["Age"]
     seg = segments_in_one_pass(
         prepared, SEGMENT_KEYS, measures("AverageFare", "SurvivalPercentage", "TotalPassengers", "SurvivalFraction")
     )
@@ -53,8 +55,12 @@ def explore(raw: DataFrame) -> dict[str, DataFrame]:
             "2_top_survival_class": top_segments(seg["class"], "SurvivalPercentage", ["Pclass"]).select(
                 "Pclass", "SurvivalPercentage"
             ),
-            "3_cohort_rose": reports.cohort_counts(raw, 17, 18, {"Parch": 1, "SibSp": 0, "Sex": "female", "Pclass": 1, LABEL: 1}),
-            "4_cohort_jack": reports.cohort_counts(raw, 19, 21, {"Parch": 0, "SibSp": 0, "Sex": "male", "Pclass": 3, LABEL: 0}),
+            "3_cohort_rose": reports.cohort_counts(
+                raw, 17, 18, {"Parch": 1, "SibSp": 0, "Sex": "female", "Pclass": 1, LABEL: 1}, age_mean
+            ),
+            "4_cohort_jack": reports.cohort_counts(
+                raw, 19, 21, {"Parch": 0, "SibSp": 0, "Sex": "male", "Pclass": 3, LABEL: 0}, age_mean
+            ),
             "5_age_band_stats": ordered(
                 seg["band"].select(reports.AGE_GROUP, "AverageFare", "SurvivalPercentage", "TotalPassengers"),
                 [reports.AGE_GROUP],

@@ -62,10 +62,14 @@ def top_survival_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Analyses 3 and 4: two cohorts, counted on filled and on stored ages
-def cohort_counts(df: DataFrame, age_from: float, age_to: float, equals: dict[str, object]) -> DataFrame:
+def cohort_counts(
+    df: DataFrame, age_from: float, age_to: float, equals: dict[str, object], age_mean: float | None = None
+) -> DataFrame:
     """``filled_count`` counts matches after null ages take the mean (so the
-    null branch never fires); ``raw_count`` counts on the stored age."""
-    age_mean = df.agg(F.avg(missing_as_null(F.col("Age").cast("double")))).first()[0]
+    null branch never fires); ``raw_count`` counts on the stored age. The mean
+    is computed unless the caller already has it."""
+    if age_mean is None:
+        age_mean = df.agg(F.avg(missing_as_null(F.col("Age").cast("double")))).first()[0]
     raw_age = F.col("Age").cast("double")
     filled_age = F.coalesce(missing_as_null(raw_age), F.lit(age_mean).cast("double"))
     rest = F.lit(True)
