@@ -63,8 +63,9 @@ def cube_report(df: DataFrame, keys: list[str], measures: dict[str, Column], gro
     ).select(*keys, grouping_col, *measures.keys())
 
 
-def cohort_count(df: DataFrame, predicate: Column, name: str = "count") -> DataFrame:
-    return df.agg(F.count_if(predicate).alias(name))
+def cohort_count(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
+    """One row counting the rows that match each named predicate, in one scan."""
+    return df.agg(*[F.count_if(p).alias(name) for name, p in predicates.items()])
 
 
 def _moments(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]]) -> DataFrame:

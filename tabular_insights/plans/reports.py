@@ -79,10 +79,7 @@ def cohort_counts(
     def matches(age):
         return (age.isNull() | ((age >= age_from) & (age < age_to))) & rest
 
-    return df.agg(
-        F.count_if(matches(filled_age)).alias("filled_count"),
-        F.count_if(matches(raw_age)).alias("raw_count"),
-    )
+    return cohort_count(df, {"filled_count": matches(filled_age), "raw_count": matches(raw_age)})
 
 
 def cohort_rose(spark: SparkSession, folder: str) -> DataFrame:
