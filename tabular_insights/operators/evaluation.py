@@ -55,6 +55,7 @@ def parsed_confusion(pairs: DataFrame, label_text: str, prediction_text: str, gr
 
 
 def unparsed_pairs(pairs: DataFrame, label_text: str, prediction_text: str, groups: list[str]) -> DataFrame:
+    """Per group, the pairs whose label or prediction text is not a number."""
     bad = parse_decimal(label_text).isNull() | parse_decimal(prediction_text).isNull()
     return pairs.groupBy(*groups).agg(F.coalesce(F.sum(F.when(bad, F.col("n_pairs"))), F.lit(0)).alias("n_unparsed"))
 

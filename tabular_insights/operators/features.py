@@ -92,6 +92,7 @@ class CategoryIndex:
 def fit_category_index(
     df: DataFrame, column: str, output: str, handle_invalid: str = "keep", max_literal: int = MAX_LITERAL_CATEGORIES
 ) -> CategoryIndex:
+    """Fit a frequency-ranked dictionary of ``column``; small ones become a literal map."""
     counts = category_counts(df, column)
     # At most max_literal + 1 rows reach the driver: enough to tell whether the
     # dictionary is small without a separate counting job.
@@ -126,6 +127,7 @@ def add_total(df: DataFrame, columns: list[str], out: str, offset: float = 1.0)
 
 
 def as_double_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cast columns to double; text that is not a number becomes null."""
     return df.withColumns({c: F.col(c).try_cast("double") for c in columns})
 
 

@@ -27,6 +27,7 @@ DEFAULT_FIT = {"regParam": 0.0, "elasticNetParam": 0.0, "maxIter": 1000, "tol":
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features", handle_invalid: str = "error") -> DataFrame:
+    """Pack ``features`` into one vector column, in order; a null raises by default."""
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid=handle_invalid).transform(df)
 
 
@@ -40,10 +41,12 @@ def fit_classifier(df: DataFrame, features: list[str], label: str, **params) ->
 
 
 def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
+    """The fitted logistic regression inside a pipeline."""
     return model.stages[-1]
 
 
 def feature_order(model: PipelineModel) -> list[str]:
+    """The feature columns of a fitted pipeline, in vector order."""
     return list(model.stages[0].getInputCols())
 
 
@@ -61,6 +64,7 @@ def predict(model: PipelineModel, df: DataFrame, id_col: str, out: str = "Surviv
 
 
 def predict_probability(model: PipelineModel, df: DataFrame, id_col: str, out: str = "probability") -> DataFrame:
+    """The model's probability of the positive class per row."""
     scored = model.transform(df)
     return scored.select(id_col, vector_to_array(F.col("probability"))[1].alias(out))
 

@@ -45,6 +45,7 @@ def segments_in_one_pass(
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
+    """Rows per value of ``column`` (null is its own value)."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
 
 

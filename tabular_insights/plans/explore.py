@@ -35,6 +35,7 @@ SEGMENT_KEYS = {
 
 
 def explore(raw: DataFrame) -> dict[str, DataFrame]:
+    """All profiles and the thirteen analyses of a raw manifest, by report name."""
     out: dict[str, DataFrame] = profile.profile_in_one_pass(raw, ID, profiling.DESCRIBED)
     out["age_stats"] = profile.distribution_all_groupings(raw, "Age", ["Pclass", "Sex"], profiling.AGE_GROUPINGS)
     fitted = fit_preprocessing(raw)

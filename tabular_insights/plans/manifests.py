@@ -42,6 +42,7 @@ SOURCE = "updated_from"
 
 
 def classified_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
+    """Data lines with their header, looked-up fields and the reason each is invalid (null when valid)."""
     return lc.classify(lines, PASSENGER_LINE_RULES, known_headers=known_headers)
 
 
@@ -62,6 +63,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
 
 
 def manifest_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-blank data line with the right field count, typed, with its count of bad fields."""
     return typed_lines(manifest_lines(spark, folder))
 
 
@@ -76,6 +78,7 @@ def manifest_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Invalid non-blank data lines as stored, with the reason."""
     return lc.quarantine(classified_lines(lines))
 
 
@@ -110,6 +113,7 @@ def valid_versions(
 def newest_lines(
     lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None, classified: DataFrame | None = None
 ) -> DataFrame:
+    """The newest valid line per passenger among labelled (or unlabelled) files."""
     columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
     versions = valid_versions(lines, is_labelled, known_headers, classified)
     return newest_per_key(versions, ID, VERSION_ORDER, columns + [SOURCE])
@@ -143,6 +147,7 @@ def merge_manifest(
 
 
 def published(table: DataFrame, is_labelled: bool) -> DataFrame:
+    """A loaded manifest as published: the source of each row's version and the passenger columns."""
     columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
     return table.select(SOURCE, *columns)
 
@@ -243,4 +248,5 @@ def change_log(current: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def manifest_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns the newest landed version changes for passengers already in the manifest."""
     return change_log(labelled(spark, folder), manifest_lines(spark, folder))

@@ -72,6 +72,7 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # Training
 def fit_model(df: DataFrame) -> SurvivalModel:
+    """Fit preprocessing and the classifier on a labelled table."""
     prep = fit_preprocessing(df)
     empty = [c for c, v in prep.fill_values.items() if v is None]
     if empty:
@@ -97,6 +98,7 @@ def train_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Scoring
 def scoring_preprocessing(model: SurvivalModel, df: DataFrame, stats: str) -> Preprocessing:
+    """The preprocessing to score ``df`` with: refitted on it, or the one saved at training."""
     if stats == "batch":
         return fit_preprocessing(df)
     if stats == "train":
@@ -107,6 +109,7 @@ def scoring_preprocessing(model: SurvivalModel, df: DataFrame, stats: str) -> Pr
 
 
 def score_frame(model: SurvivalModel, df: DataFrame, stats: str = "train") -> DataFrame:
+    """Hard predictions for ``df`` with the model and the chosen statistics."""
     prep = scoring_preprocessing(model, df, stats)
     return predict(model.pipeline, prep.transform(df), ID, PREDICTION)
 
@@ -123,6 +126,7 @@ def score_table(
 
 
 def trained_model_path(spark: SparkSession, folder: str) -> str:
+    """Train on the labelled manifest of ``folder`` and return the saved model's path."""
     model_path = fresh_path(spark, "survival-model")
     train_model(spark, model_path, table_path(folder, LABELLED))
     return model_path

@@ -48,22 +48,27 @@ UNLABELLED_COLUMNS = [f.name for f in UNLABELLED_SCHEMA.fields]
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled manifest of a table folder."""
     return read_table(spark, folder, LABELLED)
 
 
 def unlabelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of passengers to score."""
     return read_table(spark, folder, UNLABELLED)
 
 
 def outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered outcome labels, as text."""
     return read_table(spark, folder, OUTCOMES)
 
 
 def submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions written by scoring runs, as text."""
     return read_table(spark, folder, SUBMISSIONS)
 
 
 def manifest_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed manifest CSV files, one row per physical line."""
     return read_table(spark, folder, MANIFEST_LINES)
 
 
@@ -82,6 +87,7 @@ def measure(name: str) -> Column:
 
 
 def measures(*names: str) -> dict[str, Column]:
+    """Named report measures, in the given order."""
     return {n: measure(n) for n in names}
 
 

@@ -38,18 +38,22 @@ def age_fare_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, approximate median, sample stddev and skewness of the stored ages."""
     return profile.distribution(labelled(spark, folder), "Age")
 
 
 def age_stats_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """The age distribution within each ticket class, ordered by class."""
     return profile.distribution(labelled(spark, folder), "Age", by=["Pclass"])
 
 
 def age_stats_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """The age distribution within each exact Sex string, ordered by it."""
     return profile.distribution(labelled(spark, folder), "Age", by=["Sex"])
 
 
 def age_stats_by_class_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """The age distribution within each class and Sex string, ordered by both."""
     return profile.distribution(labelled(spark, folder), "Age", by=["Pclass", "Sex"])
 
 

@@ -25,6 +25,7 @@ def dedupe_passengers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_rules() -> list[tuple[str, Column]]:
+    """The value rules the jobs assume, as (name, column that is true when a row breaks it)."""
     age, fare = F.col("Age"), F.col("Fare")
     return [
         ("age_null", age.isNull()),

@@ -29,11 +29,13 @@ AGE_GROUP = "AgeGroup"
 
 
 def with_age_group(df: DataFrame) -> DataFrame:
+    """Append the ten-year band of ``Age`` as ``AgeGroup``."""
     return df.withColumn(AGE_GROUP, ten_year_band("Age"))
 
 
 # Analyses 1 and 2
 def fare_by_class_report(df: DataFrame) -> DataFrame:
+    """Average fare per ticket class of a raw manifest, ordered by class."""
     return segment(report_input(df), ["Pclass"], measures("AverageFare"), ordered=True)
 
 
@@ -43,6 +45,7 @@ def fare_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_pct_by_class_report(df: DataFrame) -> DataFrame:
+    """Survival percentage per ticket class of a raw manifest, ordered by class."""
     return segment(report_input(df), ["Pclass"], measures("SurvivalPercentage"), ordered=True)
 
 
@@ -52,6 +55,7 @@ def survival_pct_by_class(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_survival_class_report(df: DataFrame) -> DataFrame:
+    """The class with the highest rounded survival percentage of a raw manifest."""
     report = segment(report_input(df), ["Pclass"], measures("SurvivalPercentage"))
     return top_segments(report, "SurvivalPercentage", ["Pclass"], k=1)
 
@@ -98,6 +102,7 @@ def cohort_jack(spark: SparkSession, folder: str) -> DataFrame:
 
 # Analysis 5: ten-year age bands
 def age_band_stats_report(df: DataFrame) -> DataFrame:
+    """Average fare, survival percentage and head count per age band of a raw manifest."""
     banded = with_age_group(report_input(df))
     return segment(banded, [AGE_GROUP], measures("AverageFare", "SurvivalPercentage", "TotalPassengers"), ordered=True)
 
@@ -122,10 +127,12 @@ def age_band_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 # Analysis 6: value counts
 def value_counts_survived(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per survival label."""
     return value_counts(report_input(labelled(spark, folder)), LABEL)
 
 
 def value_counts_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per ticket class."""
     return value_counts(report_input(labelled(spark, folder)), "Pclass")
 
 
@@ -151,12 +158,14 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 # Analyses 8 to 13
 def survival_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate, head count and unrounded survival fraction per exact Sex string."""
     return segment(
         report_input(labelled(spark, folder)), ["Sex"], measures("SurvivalRate", "TotalPassengers", "SurvivalFraction")
     )
 
 
 def survival_by_port(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate, average fare, head count and survival fraction per boarding port."""
     return segment(
         report_input(labelled(spark, folder)),
         ["Embarked"],
@@ -165,16 +174,19 @@ def survival_by_port(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate, head count and survival fraction per ticket class."""
     return segment(
         report_input(labelled(spark, folder)), ["Pclass"], measures("SurvivalRate", "TotalPassengers", "SurvivalFraction")
     )
 
 
 def family_size_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count per family size aboard."""
     return segment(report_input(labelled(spark, folder)), ["FamilySize"], measures("TotalPassengers"))
 
 
 def fare_by_class_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Average fare, head count and survival rate per class and Sex string."""
     return segment(
         report_input(labelled(spark, folder)),
         ["Pclass", "Sex"],
@@ -183,6 +195,7 @@ def fare_by_class_sex(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fare_by_class_port(spark: SparkSession, folder: str) -> DataFrame:
+    """Average fare, head count and survival rate per class and port, ordered by both."""
     return segment(
         report_input(labelled(spark, folder)),
         ["Pclass", "Embarked"],
@@ -192,6 +205,7 @@ def fare_by_class_port(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survival_cube_report(df: DataFrame) -> DataFrame:
+    """Head count, survival fraction and average fare for every subset of (class, Sex, port)."""
     cube_measures = {
         "TotalPassengers": F.count(F.lit(1)),
         "SurvivalFraction": F.avg(F.col(LABEL).cast("double")),

@@ -34,10 +34,12 @@ def label_prediction_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pair_counts(labels: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Counts of (label text, prediction text) pairs per run, from per-id counts on each side."""
     return pair_counts(labels, predictions, ID, LABEL, PREDICTION, [RUN])
 
 
 def confusion_by_run(labels: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Parsed confusion counts per run."""
     return parsed_confusion(run_pair_counts(labels, predictions), LABEL, PREDICTION, [RUN])
 
 
@@ -134,6 +136,7 @@ def outcome_label_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gender_rule_metrics(df: DataFrame) -> DataFrame:
+    """Metrics of the rule 'female survives' against the labels of ``df``."""
     predicted = F.when(F.col("Sex") == "female", F.lit(1.0)).otherwise(F.lit(0.0))
     confusion = confusion_from_columns(df, F.col(LABEL).cast("double"), predicted)
     return classification_metrics(confusion)

@@ -22,6 +22,7 @@ SETTINGS = {
 
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "tabular-insights") -> SparkSession:
+    """A session with adaptive execution, UTC time and the UI off; master and shuffle partitions optional."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
+    """The shared folder for derived data: ``spark.checkpoint.dir``, or a temporary folder for a local session."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
