@@ -171,3 +171,21 @@ def test_training_names_a_column_it_cannot_fill(spark):
             (2, 0, 3, "C, Mr. D", "female", None, 0, 0, "2", 7.0, None, "S")]
     with pytest.raises(ValueError, match="Age"):
         fit_model(spark.createDataFrame(rows, PASSENGER_SCHEMA))
+
+
+def test_hot_id_pairs_are_counted_not_built(spark):
+    # One id holds most rows on both sides: 3000 x 3000 pairs, counted from per-side counts.
+    labels = spark.range(3100).select(
+        F.when(F.col("id") < 3000, F.lit(7)).otherwise(F.col("id")).cast("long").alias("PassengerId"),
+        F.lit("1").alias("Survived"),
+    )
+    preds = spark.range(3100).select(
+        F.lit(1).cast("long").alias("run_id"),
+        F.when(F.col("id") < 3000, F.lit(7)).otherwise(F.col("id")).cast("long").alias("PassengerId"),
+        F.when(F.col("id") % 2 == 0, F.lit("1.0")).otherwise(F.lit("0")).alias("Survived_Prediction"),
+    )
+    counted = pair_counts(labels, preds, "PassengerId", "Survived", "Survived_Prediction", ["run_id"])
+    total = counted.agg(F.sum("n_pairs")).first()[0]
+    assert total == 3000 * 3000 + 100
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan
