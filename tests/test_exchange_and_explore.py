@@ -89,3 +89,28 @@ def test_one_pass_profile_equals_the_single_profiles(spark, data_root):
         for k, v in r.asDict().items():
             # Sums merge in a different order in the combined aggregation.
             assert got[r["column_name"]][k] == v or math.isclose(got[r["column_name"]][k], v, rel_tol=1e-12)
+
+
+def test_csv_scans(spark, data_root):
+    from tabular_insights.plans import exchange
+
+    folder = os.path.join(data_root, "sf0.001")
+    inferred = exchange.csv_scan_inferred(spark, folder)
+    types = dict(inferred.dtypes)
+    assert types["PassengerId"] == "int" and types["Age"] == "double" and types["Name"] == "string"
+    text = exchange.csv_scan_strings(spark, folder)
+    assert all(t == "string" for _, t in text.dtypes)
+    original = spark.read.parquet(os.path.join(folder, "passengers.parquet"))
+    assert text.count() == original.count() == inferred.count()
+    as_text = original.select([original[c].cast("string").alias(c) for c in original.columns])
+    # Text columns come back exactly as stored.
+    assert text.select("Name", "Sex", "Ticket").exceptAll(as_text.select("Name", "Sex", "Ticket")).count() == 0
+
+
+def test_assembled_features_follow_the_feature_order(spark, data_root):
+    from tabular_insights.plans import modelling
+
+    folder = os.path.join(data_root, "sf0.001")
+    vectors = modelling.assemble_features(spark, folder).collect()
+    inputs = modelling.training_inputs(spark, folder).collect()
+    assert sorted(tuple(r["features"]) for r in vectors) == sorted(tuple(r)[1:] for r in inputs)
