@@ -2,7 +2,7 @@
 
     explore   <passengers.parquet> <output folder>
     train     <passengers.parquet> <model folder>
-    score     <model folder> <passengers to score .parquet> <output folder> [--stats batch|train]
+    score     <model folder> <passengers to score .parquet> <output folder> [--stats train|batch]
     evaluate  <labels .parquet> <predictions folder or table> [--format csv|parquet]
     ingest    <landed lines .parquet> <labelled root> <unlabelled root> <quarantine folder>
 
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("model")
     p.add_argument("input")
     p.add_argument("output")
-    p.add_argument("--stats", choices=["batch", "train"], default="batch")
+    p.add_argument("--stats", choices=["batch", "train"], default="train")
     p = sub.add_parser("evaluate")
     p.add_argument("labels")
     p.add_argument("predictions")

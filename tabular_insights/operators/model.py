@@ -81,9 +81,14 @@ class SurvivalModel:
         if self.preprocessing is not None:
             self.preprocessing.save(spark, f"{path}/preprocessing")
 
+    @staticmethod
+    def load_classifier(path: str) -> PipelineModel:
+        """Only the fitted pipeline of a saved model."""
+        return PipelineModel.load(f"{path}/classifier")
+
     @staticmethod
     def load(spark: SparkSession, path: str) -> "SurvivalModel":
-        pipeline = PipelineModel.load(f"{path}/classifier")
+        pipeline = SurvivalModel.load_classifier(path)
         try:
             prep = Preprocessing.load(spark, f"{path}/preprocessing")
         except AnalysisException:

@@ -93,7 +93,7 @@ def train_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the labelled manifest, save, reload and report the coefficients."""
     model_path = fresh_path(spark, "survival-model")
     train_model(spark, model_path, table_path(folder, LABELLED))
-    return coefficient_table(spark, SurvivalModel.load(spark, model_path).pipeline)
+    return coefficient_table(spark, SurvivalModel.load_classifier(model_path))
 
 
 # Scoring
@@ -115,11 +115,13 @@ def score_frame(model: SurvivalModel, df: DataFrame, stats: str = "train") -> Da
 
 
 def score_table(
-    spark: SparkSession, model_path: str, input_path: str, output_path: str, stats: str = "batch"
+    spark: SparkSession, model_path: str, input_path: str, output_path: str, stats: str = "train"
 ) -> DataFrame:
     """Load the saved model (never refitted), score the Parquet table at
     ``input_path``, replace ``output_path`` with a headed CSV folder of
-    (PassengerId, Survived_Prediction) and return what was written."""
+    (PassengerId, Survived_Prediction) and return what was written. By default
+    the input is preprocessed with the statistics saved at training time;
+    ``stats="batch"`` refits them on the input itself."""
     model = SurvivalModel.load(spark, model_path)
     write_csv(score_frame(model, spark.read.parquet(input_path), stats), output_path)
     return read_csv_parts(spark, output_path, PREDICTION_SCHEMA)
