@@ -117,7 +117,7 @@ def test_metrics_of_tiny_confusion(spark):
         (471, 78, 97, 245, (0.8035914702581369, 0.8020835948549287, 0.803591470258137, 0.8024560737183835)),
     ],
 )
-def test_published_metric_values(spark, tn, fp, fn, tp, expected):
+def test_weighted_metrics_of_two_confusion_matrices(spark, tn, fp, fn, tp, expected):
     conf = spark.createDataFrame(
         [(0.0, 0.0, tn), (0.0, 1.0, fp), (1.0, 0.0, fn), (1.0, 1.0, tp)], "label double, prediction double, n_pairs long"
     )
