@@ -1,4 +1,7 @@
-"""Every query that has reference SQL matches it on the sf0.01 tables."""
+"""Every query that has reference SQL matches it on the sf0.01 tables and on
+the small tables with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -61,13 +64,8 @@ def test_every_sql_file_has_a_query():
     assert set(reference_queries()) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, sf001, name):
-    assert_matches(QUERIES[name](spark, sf001), sf001, reference_sql(name), ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", ["fare_by_class", "survival_by_port", "passenger_validation", "evaluate_job",
-                                  "prediction_coverage", "dedupe_passengers", "age_stats_all_groupings"])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
-    folder = f"{data_root}/odd"
+def test_matches_reference_sql(spark, data_root, scale, name):
+    folder = os.path.join(data_root, scale)
     assert_matches(QUERIES[name](spark, folder), folder, reference_sql(name), ordered=name in ORDERED)
