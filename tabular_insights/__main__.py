@@ -1,9 +1,9 @@
 """Command-line jobs, for ``spark-submit`` or ``python -m tabular_insights``.
 
-    explore   <passengers.parquet> <output folder>
-    train     <passengers.parquet> <model folder>
-    score     <model folder> <passengers to score .parquet> <output folder> [--stats train|batch]
-    evaluate  <labels .parquet> <predictions folder or table> [--format csv|parquet]
+    explore   <passengers .parquet or .csv> <output folder>
+    train     <passengers .parquet or .csv> <model folder>
+    score     <model folder> <passengers to score .parquet or .csv> <output folder> [--stats train|batch]
+    evaluate  <labels .parquet or .csv> <predictions folder or table> [--format csv|parquet]
     ingest    <landed lines .parquet> <labelled root> <unlabelled root> <quarantine folder>
 
 The session comes from the submitting environment; output folders are replaced.
@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "explore":
         from tabular_insights.plans.explore import explore, stack
 
-        frames = [stack(name, df) for name, df in explore(spark.read.parquet(args.passengers)).items()]
+        from tabular_insights.plans.exchange import read_passenger_file
+
+        frames = [stack(name, df) for name, df in explore(read_passenger_file(spark, args.passengers)).items()]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

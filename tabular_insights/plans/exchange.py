@@ -3,12 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabular_insights.functions.numeric import parse_decimal, parse_integer
 from tabular_insights.plans.passengers import PASSENGER_SCHEMA, labelled
 from tabular_insights.sources.csv import read_csv, write_csv
 from tabular_insights.sources.scratch import fresh_path
 
 
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
+
+
+def read_passenger_file(spark: SparkSession, path: str) -> DataFrame:
+    """A passenger table from Parquet, or from headed CSV (a ``.csv`` file or a
+    folder ending in ``.csv``) typed by the manifest schema for the columns
+    it has: numbers that do not parse become null, text stays as written."""
+    if not is_csv(path):
+        return spark.read.parquet(path)
+    text = read_csv(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in PASSENGER_SCHEMA.fields}
+    cols = []
+    for c in text.columns:
+        kind = types.get(c, "string")
+        if kind in ("int", "bigint"):
+            cols.append(parse_integer(F.col(c), kind).alias(c))
+        elif kind == "double":
+            cols.append(parse_decimal(F.col(c), trim=False).alias(c))
+        else:
+            cols.append(F.col(c))
+    return text.select(*cols)
+
+
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """A label or prediction table from Parquet or headed CSV, every column as text."""
+    if is_csv(path):
+        return read_csv(spark, path)
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
 def write_and_read_back(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with a headed CSV folder of ``df`` and read it back with ``df``'s schema."""
     write_csv(df, path)

@@ -39,6 +39,7 @@ from tabular_insights.plans.passengers import (
     outcomes,
     unlabelled,
 )
+from tabular_insights.plans.exchange import read_passenger_file
 from tabular_insights.sources.csv import read_csv_parts, write_csv
 from tabular_insights.sources.scratch import fresh_path
 from tabular_insights.sources.tables import table_path
@@ -82,9 +83,10 @@ def fit_model(df: DataFrame) -> SurvivalModel:
 
 
 def train_model(spark: SparkSession, model_path: str, training_path: str) -> SurvivalModel:
-    """Fit on the Parquet table at ``training_path`` and save the model (with
-    its training statistics) at ``model_path``, replacing any earlier one."""
-    model = fit_model(spark.read.parquet(training_path))
+    """Fit on the table at ``training_path`` (Parquet or headed CSV) and save
+    the model (with its training statistics) at ``model_path``, replacing any
+    earlier one."""
+    model = fit_model(read_passenger_file(spark, training_path))
     model.save(spark, model_path)
     return model
 
@@ -117,13 +119,13 @@ def score_frame(model: SurvivalModel, df: DataFrame, stats: str = "train") -> Da
 def score_table(
     spark: SparkSession, model_path: str, input_path: str, output_path: str, stats: str = "train"
 ) -> DataFrame:
-    """Load the saved model (never refitted), score the Parquet table at
-    ``input_path``, replace ``output_path`` with a headed CSV folder of
+    """Load the saved model (never refitted), score the table at
+    ``input_path`` (Parquet or headed CSV), replace ``output_path`` with a headed CSV folder of
     (PassengerId, Survived_Prediction) and return what was written. By default
     the input is preprocessed with the statistics saved at training time;
     ``stats="batch"`` refits them on the input itself."""
     model = SurvivalModel.load(spark, model_path)
-    write_csv(score_frame(model, spark.read.parquet(input_path), stats), output_path)
+    write_csv(score_frame(model, read_passenger_file(spark, input_path), stats), output_path)
     return read_csv_parts(spark, output_path, PREDICTION_SCHEMA)
 
 

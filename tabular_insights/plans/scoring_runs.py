@@ -21,6 +21,7 @@ from tabular_insights.operators.evaluation import (
     unparsed_pairs,
 )
 from tabular_insights.plans.passengers import ID, LABEL, PREDICTION, labelled, outcomes, submissions
+from tabular_insights.plans.exchange import read_text_table
 from tabular_insights.sources.csv import read_csv_parts
 
 RUN = "run_id"
@@ -77,10 +78,10 @@ def evaluate_prediction_folder(
     spark: SparkSession, labels_path: str, predictions: str, run_id: int = 1, fmt: str = "csv"
 ) -> DataFrame:
     """Evaluate predictions (``PassengerId``, ``Survived_Prediction``) against a
-    label table in Parquet. ``predictions`` is a folder of headed CSV parts
-    (``fmt="csv"``, all parts read as one table) or a Parquet table; a
-    ``run_id`` column, when present, keeps runs apart."""
-    labels = spark.read.parquet(labels_path).select(ID, F.col(LABEL).cast("string").alias(LABEL))
+    label table (Parquet, or a headed CSV file read as text). ``predictions``
+    is a folder of headed CSV parts (``fmt="csv"``, all parts read as one
+    table) or a Parquet table; a ``run_id`` column, when present, keeps runs apart."""
+    labels = read_text_table(spark, labels_path).select(F.col(ID).cast("long").alias(ID), F.col(LABEL))
     if fmt == "csv":
         preds = read_csv_parts(spark, predictions, f"{ID} long, {PREDICTION} string")
     else:

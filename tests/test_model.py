@@ -114,3 +114,28 @@ def test_command_line_train_score_evaluate(spark, folder, tmp_path):
 
     row = evaluate_prediction_folder(spark, os.path.join(folder, "outcomes.parquet"), out).first()
     assert row["n_pairs"] > 0 and 0.5 < row["accuracy"] <= 1.0
+
+
+def test_command_line_on_csv_files(spark, folder, tmp_path):
+    from tabular_insights.__main__ import main
+    from tabular_insights.operators.model import coefficient_table
+    from tabular_insights.sources.csv import write_csv
+
+    csv = {}
+    for name in ("passengers", "unlabelled_passengers", "outcomes"):
+        csv[name] = str(tmp_path / f"{name}.csv")
+        write_csv(spark.read.parquet(os.path.join(folder, f"{name}.parquet")), csv[name], single_file=True)
+    model_csv, model_pq = str(tmp_path / "model_csv"), str(tmp_path / "model_pq")
+    assert main(["train", csv["passengers"], model_csv]) == 0
+    modelling.train_model(spark, model_pq, os.path.join(folder, "passengers.parquet"))
+    a = {r[0]: r[1] for r in coefficient_table(spark, SurvivalModel.load_classifier(model_csv)).collect()}
+    b = {r[0]: r[1] for r in coefficient_table(spark, SurvivalModel.load_classifier(model_pq)).collect()}
+    assert all(abs(a[k] - b[k]) <= 1e-6 * max(1.0, abs(b[k])) for k in b)
+    out = str(tmp_path / "scores")
+    assert main(["score", model_csv, csv["unlabelled_passengers"], out, "--stats", "batch"]) == 0
+    assert main(["evaluate", csv["outcomes"], out]) == 0
+    from tabular_insights.plans.scoring_runs import evaluate_prediction_folder
+
+    via_csv = evaluate_prediction_folder(spark, csv["outcomes"], out).first()
+    via_parquet = evaluate_prediction_folder(spark, os.path.join(folder, "outcomes.parquet"), out).first()
+    assert via_csv == via_parquet
