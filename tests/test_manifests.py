@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-import manifest_reference as ref
+import manifest_oracle as ref
 from tabular_insights.plans import manifests
 from tabular_insights.plans.passengers import PASSENGER_COLUMNS
 
