@@ -189,3 +189,20 @@ def test_hot_id_pairs_are_counted_not_built(spark):
     assert total == 3000 * 3000 + 100
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_integer_column_gets_the_unrounded_mean(spark):
+    from tabular_insights.operators.features import fill_with_means, fit_means
+
+    df = spark.createDataFrame([(1,), (2,), (None,)], "n int")
+    filled = fill_with_means(df, fit_means(df, ["n"]))
+    assert [r["n"] for r in filled.collect()] == [1.0, 2.0, 1.5]
+
+
+def test_null_category_raises_when_asked_to(spark):
+    df = spark.createDataFrame([("male",), (None,)], "Sex string")
+    strict = fit_category_index(df, "Sex", "SexIndex", handle_invalid="error")
+    with pytest.raises(Exception, match="null"):
+        strict.apply(df).collect()
+    kept = {r["Sex"]: r["SexIndex"] for r in fit_category_index(df, "Sex", "SexIndex").apply(df).collect()}
+    assert kept == {"male": 0.0, None: 1.0}
