@@ -147,36 +147,36 @@ class Preprocessing:
         out = add_total(out, self.total_of, self.total_col)
         return as_double_columns(out, self.double_cols)
 
-    def statistics(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
-        fills = spark.createDataFrame(list(self.fill_values.items()), "column string, value double")
-        return fills, self.category.dictionary(spark)
-
     def save(self, spark: SparkSession, path: str) -> None:
-        fills, dictionary = self.statistics(spark)
-        fills.coalesce(1).write.mode("overwrite").parquet(f"{path}/fill_values")
-        meta = spark.createDataFrame(
-            [(self.category.column, self.category.output, self.category.handle_invalid, self.total_col,
-              ",".join(self.total_of), ",".join(self.double_cols))],
-            "column string, output string, handle_invalid string, total_col string, total_of string, double_cols string",
+        """One small table of settings, fill values and (small) dictionary
+        labels; a dictionary too large for a literal map gets its own table."""
+        labels = self.category.labels
+        row = (
+            self.category.column, self.category.output, self.category.handle_invalid, self.category.size,
+            self.total_col, list(self.total_of), list(self.double_cols),
+            {c: v for c, v in self.fill_values.items()}, labels,
+        )
+        schema = (
+            "column string, output string, handle_invalid string, size long, total_col string, "
+            "total_of array<string>, double_cols array<string>, fill_values map<string,double>, labels array<string>"
         )
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
-        dictionary.write.mode("overwrite").parquet(f"{path}/categories")
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/settings")
+        if labels is None:
+            self.category.dictionary(spark).write.mode("overwrite").parquet(f"{path}/categories")
 
     @staticmethod
-    def load(spark: SparkSession, path: str, max_literal: int = MAX_LITERAL_CATEGORIES) -> "Preprocessing":
-        fills = {r["column"]: r["value"] for r in spark.read.parquet(f"{path}/fill_values").collect()}
-        meta = spark.read.parquet(f"{path}/meta").first()
-        table = spark.read.parquet(f"{path}/categories")
-        size = table.count()
+    def load(spark: SparkSession, path: str) -> "Preprocessing":
+        meta = spark.read.parquet(f"{path}/settings").first()
         column = meta["column"]
-        if size <= max_literal:
-            labels = [r[column] for r in table.orderBy("index").collect()]
-            category = CategoryIndex(column, meta["output"], size, labels=labels, handle_invalid=meta["handle_invalid"])
+        if meta["labels"] is not None:
+            category = CategoryIndex(column, meta["output"], meta["size"], labels=list(meta["labels"]),
+                                     handle_invalid=meta["handle_invalid"])
         else:
-            category = CategoryIndex(column, meta["output"], size, table=table, handle_invalid=meta["handle_invalid"])
+            table = spark.read.parquet(f"{path}/categories")
+            category = CategoryIndex(column, meta["output"], meta["size"], table=table,
+                                     handle_invalid=meta["handle_invalid"])
         return Preprocessing(
-            fills, category, meta["total_of"].split(","), meta["total_col"],
-            [c for c in meta["double_cols"].split(",") if c],
+            dict(meta["fill_values"]), category, list(meta["total_of"]), meta["total_col"], list(meta["double_cols"])
         )
 
 

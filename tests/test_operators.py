@@ -206,3 +206,20 @@ def test_null_category_raises_when_asked_to(spark):
         strict.apply(df).collect()
     kept = {r["Sex"]: r["SexIndex"] for r in fit_category_index(df, "Sex", "SexIndex").apply(df).collect()}
     assert kept == {"male": 0.0, None: 1.0}
+
+
+@pytest.mark.parametrize("max_literal", [10_000, 1])
+def test_preprocessing_saves_and_loads(spark, tmp_path, max_literal):
+    from tabular_insights.operators.features import Preprocessing, fit_means
+
+    df = spark.createDataFrame(
+        [("male", 20.0, 7.0, 0, 0, 3), ("female", None, 9.0, 1, 0, 1), ("male", 30.0, None, 0, 2, 2)],
+        "Sex string, Age double, Fare double, SibSp int, Parch int, Pclass int",
+    )
+    prep = Preprocessing(fit_means(df, ["Age", "Fare"]), fit_category_index(df, "Sex", "SexIndex", max_literal=max_literal))
+    prep.save(spark, str(tmp_path / "prep"))
+    loaded = Preprocessing.load(spark, str(tmp_path / "prep"))
+    assert (loaded.category.labels is None) == (max_literal == 1)
+    a = sorted(map(tuple, prep.transform(df).collect()), key=str)
+    b = sorted(map(tuple, loaded.transform(df).collect()), key=str)
+    assert a == b
