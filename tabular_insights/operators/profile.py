@@ -84,10 +84,15 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
 def profile_in_one_pass(df: DataFrame, id_col: str, describe_columns: list[str]) -> dict[str, DataFrame]:
     """Row count, null counts and column summaries from one scan: a single
     aggregation whose one-row result is checkpointed and read back as the
-    three reports ``row_count``, ``null_counts`` and ``describe``."""
+    three reports ``row_count``, ``null_counts`` and ``describe``.
+
+    The distinct id count runs as its own aggregation over the id column: a
+    distinct aggregate inside the wide one would make Spark expand every row
+    of the whole scan."""
     aggs, rows = _describe_parts(df, describe_columns)
     nulls = [F.count_if(F.col(c).isNull()).alias(f"null{i}") for i, c in enumerate(df.columns)]
-    counts = [F.count(F.lit(1)).alias("rows"), F.count_distinct(F.col(id_col)).alias("distinct_ids")]
+    distinct_ids = df.agg(F.count_distinct(F.col(id_col))).first()[0]
+    counts = [F.count(F.lit(1)).alias("rows"), F.lit(distinct_ids).cast("long").alias("distinct_ids")]
     one = reliable_checkpoint(df.agg(*counts, *nulls, *aggs))
     return {
         "row_count": one.select("rows", "distinct_ids"),

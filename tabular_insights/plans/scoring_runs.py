@@ -98,15 +98,18 @@ def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
     subs = submissions(spark, folder)
     labelled_ids = outcomes(spark, folder).select(ID).distinct()
     n_labelled = labelled_ids.count()
-    per_run = subs.groupBy(RUN).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(ID).alias("distinct_ids"),
-        F.count_if(F.col(PREDICTION).isNull()).alias("null_predictions"),
+    # Two plain aggregations (per run and id, then per run) give the distinct
+    # ids without a distinct aggregate expanding every row.
+    per_id = subs.groupBy(RUN, ID).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col(PREDICTION).isNull()).alias("_nulls")
+    )
+    per_run = per_id.groupBy(RUN).agg(
+        F.sum("_rows").alias("rows"),
+        F.count(ID).alias("distinct_ids"),
+        F.sum("_nulls").alias("null_predictions"),
     )
     matched = (
-        subs.select(RUN, ID).distinct().join(labelled_ids, ID, "left_semi").groupBy(RUN).agg(
-            F.count(F.lit(1)).alias("matched")
-        )
+        per_id.select(RUN, ID).join(labelled_ids, ID, "left_semi").groupBy(RUN).agg(F.count(F.lit(1)).alias("matched"))
     )
     out = per_run.join(matched, RUN, "left").fillna(0, subset=["matched"])
     return out.select(
@@ -131,8 +134,8 @@ def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def outcome_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct delivered label text with its parsed value, rows and ids."""
-    df = outcomes(spark, folder)
-    out = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(ID).alias("n_ids"))
+    per_id = outcomes(spark, folder).groupBy(LABEL, ID).agg(F.count(F.lit(1)).alias("_rows"))
+    out = per_id.groupBy(LABEL).agg(F.sum("_rows").alias("n_rows"), F.count(ID).alias("n_ids"))
     return out.select(LABEL, parse_decimal(LABEL).alias("parsed"), "n_rows", "n_ids")
 
 
