@@ -189,10 +189,34 @@ def fit_preprocessing(
     total_col: str = "FamilySize",
     double_cols: list[str] | tuple[str, ...] = ("Pclass",),
     handle_invalid: str = "keep",
+    max_literal: int = MAX_LITERAL_CATEGORIES,
 ) -> Preprocessing:
-    """Fit fill values (column means) and the category dictionary on ``df``."""
-    means = fit_means(df, list(fill_cols))
-    category = fit_category_index(df, category_col, index_col, handle_invalid)
+    """Fit fill values (column means) and the category dictionary on ``df``
+    in one scan: ``GROUPING SETS ((category), ())`` gives the per-value row
+    counts and, in its grand-total row, the means. At most ``max_literal`` + 2
+    rows reach the driver; a larger dictionary is ranked distributedly."""
+    fill_cols = list(fill_cols)
+    cat = F.col(category_col)
+    stats = df.groupingSets([[cat], []], cat).agg(
+        F.grouping_id().alias("_total"),
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.avg(missing_as_null(F.col(c).cast("double"))).alias(f"_mean{i}") for i, c in enumerate(fill_cols)],
+    )
+    wanted = stats.filter((F.col("_total") == 1) | cat.isNotNull())
+    rows = wanted.orderBy(F.desc("_total")).limit(max_literal + 2).collect()
+    if rows and rows[0]["_total"] == 1:
+        total, values = rows[0], rows[1:]
+        means = {c: (None if total[f"_mean{i}"] is None else float(total[f"_mean{i}"])) for i, c in enumerate(fill_cols)}
+    else:
+        # An empty table has no grand-total row: nothing to average, nothing to index.
+        values, means = rows, {c: None for c in fill_cols}
+    if len(values) <= max_literal:
+        ordered = sorted(values, key=lambda r: (-r["n_rows"], r[category_col]))
+        category = CategoryIndex(
+            category_col, index_col, len(values), labels=[r[category_col] for r in ordered], handle_invalid=handle_invalid
+        )
+    else:
+        category = fit_category_index(df, category_col, index_col, handle_invalid, max_literal)
     return Preprocessing(means, category, list(total_of), total_col, list(double_cols))
 
 

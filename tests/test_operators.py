@@ -223,3 +223,28 @@ def test_preprocessing_saves_and_loads(spark, tmp_path, max_literal):
     a = sorted(map(tuple, prep.transform(df).collect()), key=str)
     b = sorted(map(tuple, loaded.transform(df).collect()), key=str)
     assert a == b
+
+
+@pytest.mark.parametrize("max_literal", [10_000, 2])
+def test_one_scan_fit_equals_separate_fits(spark, max_literal):
+    from tabular_insights.operators.features import fit_means, fit_preprocessing
+
+    df = spark.createDataFrame(
+        [("male", 20.0, 7.0), ("female", None, float("nan")), ("male", 30.0, None), (None, 50.0, 3.0), ("x", 1.0, 1.0)],
+        "Sex string, Age double, Fare double",
+    )
+    prep = fit_preprocessing(df, max_literal=max_literal)
+    assert prep.fill_values == fit_means(df, ["Age", "Fare"])
+    separate = fit_category_index(df, "Sex", "SexIndex")
+    a = {r["Sex"]: r["SexIndex"] for r in prep.category.apply(df).collect()}
+    b = {r["Sex"]: r["SexIndex"] for r in separate.apply(df).collect()}
+    assert a == b and prep.category.size == 3
+
+
+def test_fit_on_an_empty_table(spark):
+    from tabular_insights.operators.features import fit_preprocessing
+
+    df = spark.createDataFrame([], "Sex string, Age double, Fare double, SibSp int, Parch int, Pclass int")
+    prep = fit_preprocessing(df)
+    assert prep.fill_values == {"Age": None, "Fare": None} and prep.category.labels == []
+    assert prep.transform(df).count() == 0
