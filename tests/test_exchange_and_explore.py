@@ -114,3 +114,21 @@ def test_assembled_features_follow_the_feature_order(spark, data_root):
     vectors = modelling.assemble_features(spark, folder).collect()
     inputs = modelling.training_inputs(spark, folder).collect()
     assert sorted(tuple(r["features"]) for r in vectors) == sorted(tuple(r)[1:] for r in inputs)
+
+
+def test_command_line_explore_and_ingest(spark, data_root, tmp_path):
+    from tabular_insights.__main__ import main
+    from tabular_insights.plans import manifests
+
+    folder = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "exploration")
+    assert main(["explore", os.path.join(folder, "passengers.parquet"), out]) == 0
+    assert spark.read.parquet(out).filter("report = '1_fare_by_class'").count() >= 1
+    lab = manifests.seed_snapshot(spark, os.path.join(folder, "passengers.parquet"), "passengers")
+    unl = manifests.seed_snapshot(spark, os.path.join(folder, "unlabelled_passengers.parquet"), "unlabelled")
+    quarantine = str(tmp_path / "quarantine")
+    assert main(["ingest", os.path.join(folder, "manifest_lines.parquet"), lab, unl, quarantine]) == 0
+    loaded = manifests.published(
+        manifests.SnapshotTable(spark, lab).read(), True
+    )
+    assert loaded.count() == manifests.manifest_ingest(spark, folder).count()
