@@ -74,9 +74,10 @@ def _moments(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]]) ->
     covariance of each pair, over the rows where none of the columns is null.
     Both use the same numerically stable running moments as ``corr``."""
     complete = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    return complete.agg(
-        *[F.var_pop(c).alias(f"v_{i}") for i, c in enumerate(columns)],
-        *[F.covar_pop(a, b).alias(f"c_{k}") for k, (a, b) in enumerate(pairs)],
+    # One call with SQL text instead of one client round trip per aggregate.
+    return complete.selectExpr(
+        *[f"var_pop(`{c}`) AS v_{i}" for i, c in enumerate(columns)],
+        *[f"covar_pop(`{a}`, `{b}`) AS c_{k}" for k, (a, b) in enumerate(pairs)],
     )
 
 
