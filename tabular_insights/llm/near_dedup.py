@@ -11,7 +11,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.components import connected
@@ -118,14 +118,26 @@ def _reaches(percent: int, common: str, sizes: str) -> Column:
     return F.expr(f"{100 + percent} * ({common}) >= {percent} * ({sizes})")
 
 
+def _rarest_outside(members: DataFrame) -> DataFrame:
+    """The shingles of each member that every partner must share one of.
+
+    If two texts share at least ``needed`` shingles outside their centre, then also one that isn't
+    among the ``needed`` - 1 commonest of either. So the commonest ones, which many texts have, are left out."""
+    outside = members.withColumn("shingle", F.explode("outside")).drop("outside")
+    counts = outside.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    place = F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.desc("texts"), "shingle"))
+    ranked = outside.join(counts, ["centre", "shingle"]).withColumn("place", place)
+    return ranked.where("place >= needed").select("centre", "shingle", "id", "component", "n", "common")
+
+
 def links(sketches: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect whatever candidates are similar enough, without comparing all of them.
 
     In each bucket only the centre (the text with the fullest buckets) is compared with every other
     text. That leaves pairs of texts that a centre doesn't connect. Let two texts share ``in_x`` and ``in_y``
     shingles with their centre: they have at most the lesser number in common there, so to be similar they
-    must share rarer shingles outside of it. A join on these finds the few pairs that can still
-    reach the threshold, and they are compared too. So no link is lost, and a group of many near copies costs
+    must share rarer shingles outside of it. A join on the rarest of these finds the few pairs that can
+    still reach the threshold, and they are compared too. So no link is lost, and a group of many near copies costs
     rows in proportion to its size."""
     placed = sketches.select("id", "n", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -139,20 +151,22 @@ def links(sketches: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     linked = compared.where(_reaches(percent, "common", "n_a + n_b")).select("a", "b")
 
     groups = connected(linked)
-    members = compared.join(groups, compared.a == groups.node, "left").select(
-        F.col("b").alias("centre"), F.col("n_b").alias("n_centre"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"), F.col("n_a").alias("n"), "common", "outside"
+    least = compared.groupBy("b").agg(F.min("n_a").alias("n_least"))
+    members = compared.join(groups, compared.a == groups.node, "left").join(least, "b").select(
+        F.col("b").alias("centre"), F.col("n_b").alias("n_centre"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"),
+        F.col("n_a").alias("n"), "common", "outside",
+        # shingles outside the centre that a partner must share at least, given how small it can be
+        F.expr(f"greatest(1, ceil({percent} * (n_a + greatest(n_least, n_a * {percent} / 100)) / {100 + percent}) - common)").alias("needed"),
     )
-    x = members.toDF(*(f"{c}_x" for c in members.columns))
-    y = members.toDF(*(f"{c}_y" for c in members.columns))
-    apart = F.expr("id_x < id_y AND component_x <> component_y")
-    rare = lambda m, s: m.withColumn("shingle", F.explode(f"outside_{s}")).drop(f"outside_{s}")
-    columns = ["id_x", "id_y", "common_x", "common_y", "n_x", "n_y"]
-    sharing = rare(x, "x").join(rare(y, "y").withColumnRenamed("centre_y", "centre_x"), ["centre_x", "shingle"]).where(apart)
-    sharing = sharing.groupBy("centre_x", *columns).agg(F.count(F.lit(1)).alias("shared"))
-    sharing = sharing.where(_reaches(percent, "least(common_x, common_y) + shared", "n_x + n_y"))
+    rare = _rarest_outside(members)
+    x, y = (rare.toDF(*(f"{c}_{s}" if c not in ("centre", "shingle") else c for c in rare.columns)) for s in "xy")
+    apart = F.expr("component_x <> component_y")
+    reach = _reaches(percent, "least(common_x, common_y) + least(n_x - common_x, n_y - common_y)", "n_x + n_y")
+    sharing = x.join(y, ["centre", "shingle"]).where("id_x < id_y").where(apart & reach)
+    x, y = (members.drop("outside").toDF(*(f"{c}_{s}" for c in members.drop("outside").columns)) for s in "xy")
     # sharing nothing outside the centre is enough only for a text smaller than the centre
     smaller = x.where("n_x < n_centre_x").where(_reaches(percent, "common_x", "n_x + common_x"))
-    nested = smaller.join(y, F.col("centre_x") == F.col("centre_y")).where("id_x <> id_y AND component_x <> component_y")
+    nested = smaller.join(y, F.col("centre_x") == F.col("centre_y")).where(apart)
     nested = nested.where(_reaches(percent, "least(common_x, common_y)", "n_x + n_y"))
     left = sharing.select("id_x", "id_y").union(nested.select(F.least("id_x", "id_y"), F.greatest("id_x", "id_y"))).distinct().toDF("a", "b")
     left = reliable_checkpoint(left)
