@@ -13,10 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field per match, scanning left to right over the line with a comma put in
-# front: the comma, then either a quoted field that is followed by a comma or
-# the end of the line, or a run of non-comma characters. Every match consumes
-# its comma, so an empty first field is never skipped.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# front: the comma, then plain characters and quoted stretches, wherever they
+# stand in the field; an unclosed quote runs to the end of the line. Every match
+# consumes its comma, so an empty first field is never skipped. All repeats are
+# possessive, so that the length of a field costs no stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 _QUOTED = r'^"([\s\S]*)"\z'
 
 

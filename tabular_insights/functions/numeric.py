@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Words such as NaN or Infinity do not qualify.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer: optional minus sign, then digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 _WHITESPACE_EDGES = r"^\s+|\s+$"
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabular_insights.functions.numeric import missing_as_null
 from tabular_insights.sources.scratch import reliable_checkpoint
 
 
@@ -69,46 +70,42 @@ def cohort_count(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
     return df.agg(*[F.count_if(p).alias(name) for name, p in predicates.items()])
 
 
-def _moments(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]]) -> DataFrame:
-    """One aggregation: population variance of each column and population
-    covariance of each pair, over the rows where none of the columns is null.
-    Both use the same numerically stable running moments as ``corr``."""
-    complete = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).dropna()
-    # One call with SQL text instead of one client round trip per aggregate.
-    return complete.selectExpr(
-        *[f"var_pop(`{c}`) AS v_{i}" for i, c in enumerate(columns)],
-        *[f"covar_pop(`{a}`, `{b}`) AS c_{k}" for k, (a, b) in enumerate(pairs)],
-    )
+def _sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], centres: dict[str, float]) -> DataFrame:
+    """One aggregation with the sums of each pair's values and products over the rows where both are known.
+
+    ``centres`` are values near the columns' means; they are subtracted first, which keeps the
+    differences of large sums exact. ``0 * y`` drops a term where the other value is null."""
+    near = df.select(*[(missing_as_null(F.col(c).cast("double")) - F.lit(float(centres.get(c) or 0))).alias(f"x{i}") for i, c in enumerate(columns)])
+    terms = []
+    for k, (a, b) in enumerate(pairs):
+        x, y = f"x{columns.index(a)}", f"x{columns.index(b)}"
+        sums = {"n": f"count({x} * {y})", "x": f"sum({x} + 0 * {y})", "y": f"sum({y} + 0 * {x})", "xy": f"sum({x} * {y})", "xx": f"sum({x} * {x} + 0 * {y})", "yy": f"sum({y} * {y} + 0 * {x})"}
+        terms += [f"{text} AS {name}_{k}" for name, text in sums.items()]
+    return near.selectExpr(*terms)
 
 
-def _pearson_from_moments(columns: list[str], a: str, b: str, k: int) -> Column:
-    va, vb = F.col(f"v_{columns.index(a)}"), F.col(f"v_{columns.index(b)}")
-    # A zero variance gives null rather than a division by zero.
-    return F.when((va > 0) & (vb > 0), F.col(f"c_{k}") / F.sqrt(va * vb))
+def _pearson(k: int) -> Column:
+    n, x, y, xy, xx, yy = (F.col(f"{name}_{k}") for name in ("n", "x", "y", "xy", "xx", "yy"))
+    var_x, var_y = n * xx - x * x, n * yy - y * y
+    # What rounding leaves of a constant column's variance is no variance.
+    varied = (var_x > 1e-12 * n * xx) & (var_y > 1e-12 * n * yy)
+    return F.when(varied, (n * xy - x * y) / F.sqrt(var_x) / F.sqrt(var_y))
 
 
-def correlations(df: DataFrame, target: str, columns: list[str], prefix: str | None = None) -> DataFrame:
+def correlations(df: DataFrame, target: str, columns: list[str], prefix: str | None = None, centres: dict[str, float] | None = None) -> DataFrame:
     """One row of Pearson coefficients of ``target`` with each column, named
-    ``<target>_<column>``; null for a constant column. Rows with a null in any
-    of the columns are left out, so every coefficient uses the same rows."""
+    ``<target>_<column>``; null for a constant column. Each coefficient uses the
+    rows where both of its columns are known."""
     prefix = f"{target}_" if prefix is None else prefix
     cols = [target] + [c for c in columns if c != target]
-    pairs = [(target, c) for c in columns]
-    moments = _moments(df, cols, pairs)
-    return moments.select(
-        *[_pearson_from_moments(cols, a, b, k).alias(f"{prefix}{b}") for k, (a, b) in enumerate(pairs)]
-    )
+    sums = _sums(df, cols, [(target, c) for c in columns], centres or {})
+    return sums.select(*[_pearson(k).alias(f"{prefix}{c}") for k, c in enumerate(columns)])
 
 
-def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str], centres: dict[str, float] | None = None) -> DataFrame:
     """One row per unordered pair (a before b in ``columns``): column_a,
-    column_b, pearson -- every pair from one aggregation of variances and
-    covariances. Rows with a null in any of the columns are left out."""
+    column_b, pearson -- every pair from one aggregation of plain sums, over
+    the rows where both columns are known."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    moments = _moments(df, columns, pairs)
-    rows = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 _pearson_from_moments(columns, a, b, k).alias("pearson"))
-        for k, (a, b) in enumerate(pairs)
-    ]
-    return moments.select(F.inline(F.array(*rows)))
+    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), _pearson(k).alias("pearson")) for k, (a, b) in enumerate(pairs)]
+    return _sums(df, columns, pairs, centres or {}).select(F.inline(F.array(*rows)))

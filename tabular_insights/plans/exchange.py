@@ -46,7 +46,7 @@ def read_text_table(spark: SparkSession, path: str) -> DataFrame:
 def write_and_read_back(df: DataFrame, path: str) -> DataFrame:
     """Replace ``path`` with a headed CSV folder of ``df`` and read it back with ``df``'s schema."""
     write_csv(df, path)
-    return read_csv(df.sparkSession, path, schema=df.schema)
+    return read_csv(df.sparkSession, path, schema=df.schema, multiline=True)
 
 
 def passengers_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:

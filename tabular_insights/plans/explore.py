@@ -72,7 +72,7 @@ def explore(raw: DataFrame) -> dict[str, DataFrame]:
             "6_value_counts_survived": seg["survived"].select(LABEL, F.col("TotalPassengers").alias("count")),
             "6_value_counts_class": seg["class"].select("Pclass", F.col("TotalPassengers").alias("count")),
             "6_value_counts_port": seg["port"].select("Embarked", F.col("TotalPassengers").alias("count")),
-            "7_target_correlations": correlations(prepared, LABEL, reports.CORRELATED),
+            "7_target_correlations": correlations(prepared, LABEL, reports.CORRELATED, centres=fitted.fill_values),
             "8_survival_by_sex": seg["sex"].select("Sex", rate, "TotalPassengers", "SurvivalFraction"),
             "9_survival_by_port": seg["port"].select("Embarked", rate, "AverageFare", "TotalPassengers", "SurvivalFraction"),
             "10_survival_by_class": seg["class"].select("Pclass", rate, "TotalPassengers", "SurvivalFraction"),
@@ -97,19 +97,27 @@ _KEYS = {
 
 
 def stack(name: str, df: DataFrame) -> DataFrame:
-    """(report, segment, measure, value) rows: the segment is the report's key
-    values as ``key=value`` text, numeric measures as doubles."""
+    """(report, segment, measure, value, text) rows: the segment is the report's key
+    values as ``key=value`` text, numeric measures are doubles in ``value``, and
+    others, such as the least and greatest text of a column, are in ``text``."""
     numeric = {f.name for f in df.schema.fields if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "decimal")}
     if name in _KEYS:
         keys = _KEYS[name]
     else:
         keys = [c for c in df.columns if c not in numeric or c in ("Pclass", "FamilySize", LABEL)]
     keys = [k for k in keys if k in df.columns]
-    values = [c for c in df.columns if c not in keys and c in numeric]
+    values = [c for c in df.columns if c not in keys]
     segment_text = F.concat_ws(
         ", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("null"))) for k in keys]
     ) if keys else F.lit("all")
-    rows = F.array(*[F.struct(F.lit(v).alias("measure"), F.col(v).cast("double").alias("value")) for v in values])
+    rows = F.array(*[
+        F.struct(
+            F.lit(v).alias("measure"),
+            (F.col(v) if v in numeric else F.lit(None)).cast("double").alias("value"),
+            (F.lit(None) if v in numeric else F.col(v)).cast("string").alias("text"),
+        )
+        for v in values
+    ])
     return df.select(F.lit(name).alias("report"), segment_text.alias("segment"), F.inline(rows))
 
 

@@ -91,9 +91,11 @@ def measures(*names: str) -> dict[str, Column]:
     return {n: measure(n) for n in names}
 
 
-def report_input(df: DataFrame) -> DataFrame:
-    """The table the reports run on: null or NaN ages and fares filled with the
-    table's means, ``Pclass`` as a double, ``FamilySize`` appended. (The
-    reports do not use the Sex index, so its dictionary is not fitted here.)"""
-    filled = fill_with_means(df, fit_means(df, FILL_COLUMNS))
+def report_input(df: DataFrame, fill: tuple[str, ...] = ()) -> DataFrame:
+    """The table the reports run on: null or NaN values of the columns in ``fill``
+    (those of ``Age`` and ``Fare`` that the report reads) filled with the table's
+    means, ``Pclass`` as a double, ``FamilySize`` appended. Means cost a scan, so
+    a report that reads neither column starts no job here. (The reports do not
+    use the Sex index, so its dictionary is not fitted here.)"""
+    filled = fill_with_means(df, fit_means(df, list(fill))) if fill else df
     return as_double_columns(add_total(filled, ["SibSp", "Parch"], "FamilySize"), ["Pclass"])

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.bands import ten_year_band
-from tabular_insights.functions.numeric import missing_as_null
-from tabular_insights.operators.features import preprocess
+from tabular_insights.functions.numeric import missing_as_null, trim_space
+from tabular_insights.operators.features import fit_preprocessing
 from tabular_insights.operators.segments import (
     cohort_count,
     correlation_matrix as pairwise_correlations,
@@ -36,7 +36,7 @@ def with_age_group(df: DataFrame) -> DataFrame:
 # Analyses 1 and 2
 def fare_by_class_report(df: DataFrame) -> DataFrame:
     """Average fare per ticket class of a raw manifest, ordered by class."""
-    return segment(report_input(df), ["Pclass"], measures("AverageFare"), ordered=True)
+    return segment(report_input(df, ("Fare",)), ["Pclass"], measures("AverageFare"), ordered=True)
 
 
 def fare_by_class(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def cohort_jack(spark: SparkSession, folder: str) -> DataFrame:
 # Analysis 5: ten-year age bands
 def age_band_stats_report(df: DataFrame) -> DataFrame:
     """Average fare, survival percentage and head count per age band of a raw manifest."""
-    banded = with_age_group(report_input(df))
+    banded = with_age_group(report_input(df, ("Age", "Fare")))
     return segment(banded, [AGE_GROUP], measures("AverageFare", "SurvivalPercentage", "TotalPassengers"), ordered=True)
 
 
@@ -114,7 +114,7 @@ def age_band_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_survival_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """The age band with the highest rounded survival percentage (ties: smaller label)."""
-    banded = with_age_group(report_input(labelled(spark, folder)))
+    banded = with_age_group(report_input(labelled(spark, folder), ("Age",)))
     report = segment(banded, [AGE_GROUP], measures("SurvivalPercentage"))
     return top_segments(report, "SurvivalPercentage", [AGE_GROUP], k=1)
 
@@ -148,12 +148,16 @@ MATRIX_COLUMNS = ["Survived", "Pclass", "SexIndex", "Age", "Fare", "SibSp", "Par
 
 def target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of survival with each numeric feature; null for a constant column."""
-    return correlations(preprocess(labelled(spark, folder)), LABEL, CORRELATED)
+    raw = labelled(spark, folder)
+    fitted = fit_preprocessing(raw)
+    return correlations(fitted.transform(raw), LABEL, CORRELATED, centres=fitted.fill_values)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair among the label and the model's numeric columns."""
-    return pairwise_correlations(preprocess(labelled(spark, folder)), MATRIX_COLUMNS)
+    raw = labelled(spark, folder)
+    fitted = fit_preprocessing(raw)
+    return pairwise_correlations(fitted.transform(raw), MATRIX_COLUMNS, fitted.fill_values)
 
 
 # Analyses 8 to 13
@@ -164,10 +168,23 @@ def survival_by_sex(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+TITLES = ["Mr", "Mrs", "Miss", "Master"]
+
+
+def survival_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Survival rate and head count per honorific in the name, which reads
+    ``Surname, Title. Given names``: one of ``TITLES`` in any case, or ``Other``."""
+    honorific = F.lower(trim_space(F.regexp_extract("Name", r"(?s)^[^,]*,([^.]*)\.", 1)))
+    title = F.coalesce(*[F.when(honorific == t.lower(), t) for t in TITLES], F.lit("Other"))
+    return segment(
+        report_input(labelled(spark, folder)).withColumn("Title", title), ["Title"], measures("SurvivalRate", "TotalPassengers")
+    )
+
+
 def survival_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Survival rate, average fare, head count and survival fraction per boarding port."""
     return segment(
-        report_input(labelled(spark, folder)),
+        report_input(labelled(spark, folder), ("Fare",)),
         ["Embarked"],
         measures("SurvivalRate", "AverageFare", "TotalPassengers", "SurvivalFraction"),
     )
@@ -188,7 +205,7 @@ def family_size_counts(spark: SparkSession, folder: str) -> DataFrame:
 def fare_by_class_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Average fare, head count and survival rate per class and Sex string."""
     return segment(
-        report_input(labelled(spark, folder)),
+        report_input(labelled(spark, folder), ("Fare",)),
         ["Pclass", "Sex"],
         measures("AverageFare", "TotalPassengers", "SurvivalRate"),
     )
@@ -197,7 +214,7 @@ def fare_by_class_sex(spark: SparkSession, folder: str) -> DataFrame:
 def fare_by_class_port(spark: SparkSession, folder: str) -> DataFrame:
     """Average fare, head count and survival rate per class and port, ordered by both."""
     return segment(
-        report_input(labelled(spark, folder)),
+        report_input(labelled(spark, folder), ("Fare",)),
         ["Pclass", "Embarked"],
         measures("AverageFare", "TotalPassengers", "SurvivalRate"),
         ordered=True,
@@ -211,7 +228,7 @@ def survival_cube_report(df: DataFrame) -> DataFrame:
         "SurvivalFraction": F.avg(F.col(LABEL).cast("double")),
         "AverageFare": F.avg("Fare"),
     }
-    return cube_report(report_input(df), ["Pclass", "Sex", "Embarked"], cube_measures)
+    return cube_report(report_input(df, ("Fare",)), ["Pclass", "Sex", "Embarked"], cube_measures)
 
 
 def survival_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,9 +20,10 @@ from tabular_insights.operators.evaluation import (
     parsed_confusion,
     unparsed_pairs,
 )
-from tabular_insights.plans.passengers import ID, LABEL, PREDICTION, labelled, outcomes, submissions
+from tabular_insights.plans.passengers import ID, LABEL, PREDICTION, labelled, outcomes, submissions, unlabelled
 from tabular_insights.plans.exchange import read_text_table
 from tabular_insights.sources.csv import read_csv_parts
+from tabular_insights.sources.scratch import reliable_checkpoint
 
 RUN = "run_id"
 LEADERBOARD_SIZE = 5
@@ -54,7 +55,8 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_runs(labels: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per run with at least one matching pair: unparsable pairs and the four
     weighted metrics over the pairs that parse."""
-    pairs = run_pair_counts(labels, predictions)
+    # A few rows per run, stored so that both tables are read once for all metrics.
+    pairs = reliable_checkpoint(run_pair_counts(labels, predictions))
     unparsed = unparsed_pairs(pairs, LABEL, PREDICTION, [RUN])
     metrics = classification_metrics(parsed_confusion(pairs, LABEL, PREDICTION, [RUN]), [RUN])
     out = unparsed.join(metrics, RUN, "left")
@@ -83,7 +85,8 @@ def evaluate_prediction_folder(
     table) or a Parquet table; a ``run_id`` column, when present, keeps runs apart."""
     labels = read_text_table(spark, labels_path).select(F.col(ID).cast("long").alias(ID), F.col(LABEL))
     if fmt == "csv":
-        preds = read_csv_parts(spark, predictions, f"{ID} long, {PREDICTION} string")
+        preds = read_csv_parts(spark, predictions)
+        preds = preds.withColumns({c: F.col(c).cast("long") for c in (ID, RUN) if c in preds.columns})
     else:
         preds = spark.read.parquet(predictions)
     preds = preds.withColumn(PREDICTION, F.col(PREDICTION).cast("string"))
@@ -132,6 +135,40 @@ def run_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), RUN, "accuracy", "n_pairs")
 
 
+BASELINE_RUN = 1
+
+
+def prediction_rate_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of predicted survivors per run next to the baseline run's share, over
+    all of its passengers and over only those that both runs predict."""
+    per_id = submissions(spark, folder).groupBy(RUN, ID).agg((F.max(parse_decimal(PREDICTION)) == 1).cast("int").alias("survives"))
+    baseline = per_id.where(F.col(RUN) == BASELINE_RUN).select(ID, F.col("survives").alias("baseline"))
+    both = F.when(F.col("survives").isNotNull(), F.col("baseline"))
+    per_run = per_id.join(baseline, ID, "left").groupBy(RUN).agg(
+        F.count("survives").alias("n_predictions"), F.avg("survives").alias("survivor_share"), F.avg(both).alias("baseline_share_same")
+    )
+    # The window sees one row per run.
+    share = F.max(F.when(F.col(RUN) == BASELINE_RUN, F.col("survivor_share"))).over(Window.partitionBy(F.lit(1)))
+    return per_run.select(RUN, "n_predictions", "survivor_share", share.alias("baseline_share"), "baseline_share_same")
+
+
+def run_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """For which classes and Sex values each run's predictions fail, and in which
+    direction. Counts of equal rows are multiplied instead of pairing the rows."""
+    label, prediction = parse_decimal(LABEL).alias("label"), parse_decimal(PREDICTION).alias("prediction")
+    labels = outcomes(spark, folder).groupBy(ID, label).agg(F.count(F.lit(1)).alias("k")).where("label IS NOT NULL")
+    predicted = submissions(spark, folder).groupBy(RUN, ID, prediction).agg(F.count(F.lit(1)).alias("m")).where("prediction IS NOT NULL")
+    segments = unlabelled(spark, folder).groupBy(ID).agg(F.min(F.struct("Pclass", "Sex")).alias("segment"))
+    pairs = predicted.join(labels, ID).join(segments, ID, "left").withColumn("n", F.col("k") * F.col("m"))
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    return pairs.groupBy(RUN, F.col("segment.Pclass").alias("Pclass"), F.col("segment.Sex").alias("Sex")).agg(
+        F.sum("n").alias("n_pairs"),
+        (count(F.col("label") == F.col("prediction")) / F.sum("n")).alias("accuracy"),
+        count((F.col("label") == 0) & (F.col("prediction") == 1)).alias("false_survivors"),
+        count((F.col("label") == 1) & (F.col("prediction") == 0)).alias("missed_survivors"),
+    )
+
+
 def outcome_label_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct delivered label text with its parsed value, rows and ids."""
     per_id = outcomes(spark, folder).groupBy(LABEL, ID).agg(F.count(F.lit(1)).alias("_rows"))

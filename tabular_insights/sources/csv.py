@@ -29,11 +29,12 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     infer: bool = False,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read headed CSV files. Without a schema every column is text unless
-    ``infer`` asks for an extra inference scan. ``multiline`` allows quoted line
-    breaks; each file is then one split, so write many part files."""
+    ``infer`` asks for an extra inference scan. Files are split
+    at line ends, so one large file is read by many tasks. ``multiline`` allows
+    line breaks inside quotes; each file is then one task."""
     reader = spark.read.options(**_READ).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")

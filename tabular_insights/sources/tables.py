@@ -10,19 +10,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin an input that has fewer partitions than the cluster has
-    cores (a file of one large row group is one split), so heavy per-row work
-    (such as parsing text lines) runs on every core. Inputs already split finer
-    are returned unchanged, so a large table pays no extra shuffle. Light
-    aggregations read tables directly: for them the extra exchange costs more
-    than it saves."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(folder, name))

@@ -8,8 +8,6 @@ import os
 import duckdb
 
 TABLES = ["passengers", "unlabelled_passengers", "outcomes", "submissions", "manifest_lines"]
-# Columns rounded to two places: a value within 1e-9 of a rounding tie may land on either side.
-ROUNDED = {"Mean", "Median", "StdDev", "Skewness", "AverageFare", "SurvivalPercentage", "SurvivalRate"}
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -49,7 +47,7 @@ def same_value(col: str, a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
-        tol = 0.0100001 if col in ROUNDED else max(1e-9, 1e-7 * max(abs(a), abs(b)))
+        tol = max(1e-9, 1e-7 * max(abs(a), abs(b)))
         return abs(a - b) <= tol
     return a == b
 

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from tabular_insights.functions.csvtext import split_csv_fields
+from tabular_insights.functions.numeric import parse_integer
 from tabular_insights.plans import manifests
 from tabular_insights.plans.passengers import PASSENGER_SCHEMA
 
@@ -95,3 +97,22 @@ def test_change_log_and_copies(spark, folder):
     assert log == {1: ["Age"]}
     copies = [tuple(r) for r in manifests.duplicate_manifest_files(spark, folder).collect()]
     assert copies == [("m_bad_resend.csv", "m_bad.csv", 7)]
+
+
+@pytest.mark.parametrize(
+    ("line", "fields"),
+    [  # lines made up for the test
+        ('1,ab"c,d"e,2', ["1", 'ab"c,d"e', "2"]),
+        ('1,"never closed, 2, 3', ["1", '"never closed, 2, 3']),
+        ('1,"' + "x" * 200_000 + '",2', ["1", "x" * 200_000, "2"]),
+        ('"a ""b"", c",', ['a "b", c', None]),
+    ],
+)
+def test_quotes_anywhere_hide_commas(spark, line, fields):
+    got = spark.createDataFrame([(line,)], "line string").select(split_csv_fields("line")).first()[0]
+    assert got == fields
+
+
+def test_numbers_are_not_trimmed(spark):
+    row = spark.createDataFrame([("12\n", "12\r", "12")], "a string, b string, c string").select(parse_integer("a"), parse_integer("b"), parse_integer("c")).first()
+    assert tuple(row) == (None, None, 12)

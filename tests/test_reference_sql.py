@@ -40,6 +40,9 @@ QUERIES = {
     "family_size_counts": reports.family_size_counts,
     "fare_by_class_sex": reports.fare_by_class_sex,
     "fare_by_class_port": reports.fare_by_class_port,
+    "survival_by_title": reports.survival_by_title,
+    "prediction_rate_by_run": scoring_runs.prediction_rate_by_run,
+    "run_errors_by_segment": scoring_runs.run_errors_by_segment,
     "survival_cube": reports.survival_cube,
     "dedupe_passengers": quality.dedupe_passengers,
     "passenger_validation": quality.passenger_validation,
