@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.byte_bpe import decode_ids, encode_ids, read_ranks
+from tabular_insights.llm.byte_bpe import encode_checked, read_ranks
 from tabular_insights.llm.decontamination import drop_contaminated
 from tabular_insights.llm.exact_dedup import drop_copies
 from tabular_insights.llm.near_dedup import drop_near_duplicates
@@ -39,10 +39,8 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``token_ids``, and whether decoding them gives the text back."""
-    ranks = read_ranks()
-    encoded = docs.select("doc_id", "text", encode_ids(F.col("text"), ranks).alias("token_ids"))
-    same = decode_ids(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+    found = docs.select("doc_id", encode_checked(F.col("text"), read_ranks()).alias("found"))
+    return found.select("doc_id", F.size("found.token_ids").alias("n_tokens"), "found.token_ids", "found.round_trip")
 
 
 STAGES = [

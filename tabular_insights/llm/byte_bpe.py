@@ -13,6 +13,7 @@ import hashlib
 import os
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: How texts are cut before encoding; no token crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A worker forgets its encoded pieces or prefixes when it has this many; results don't depend on it.
-REMEMBERED_PIECES = 500_000
+#: A worker forgets its encoded pieces prefixes or token pairs when it has this many; results don't depend on it.
+REMEMBERED_PIECES = 300_000
 #: Longer pieces get a prefix table of their own.
 SHARED_BYTES = 100
 
@@ -62,6 +63,8 @@ class Vocabulary:
         have merged before the merge just undone, BPE would have joined them instead."""
         known = self.pairs.get((left, right))
         if known is None:
+            if len(self.pairs) >= REMEMBERED_PIECES:
+                self.pairs.clear()
             known = self.pairs[left, right] = self._stay_apart(left, right)
         return known
 
@@ -207,14 +210,19 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_ids(text: Column, rank_lines: bytes) -> Column:
-    """The text's token ids as an array of integers; null text has none."""
+def encode_checked(text: Column, rank_lines: bytes) -> Column:
+    """A struct of ``token_ids`` and ``round_trip``, whether decoding them gives the text back; null text has no tokens."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(rank_lines)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        encoder, found, same = _encoder(rank_lines), [], []
+        for value in texts:
+            text = value.as_py() or ""
+            ids = encoder.encode(text)
+            same.append(encoder.decode(ids) == text.encode())
+            found.append(np.array(ids, np.int32))
+        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(encode, "token_ids array<int>, round_trip boolean")(text)
 
 
 def decode_ids(ids: Column, rank_lines: bytes) -> Column:

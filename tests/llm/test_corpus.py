@@ -129,3 +129,10 @@ def test_appends_and_edits_are_exact(encoder):
 def test_token_digests(make_docs):
     got = {r.doc_id: r for r in byte_bpe.token_digests(make_docs(ODD), byte_bpe.read_ranks()).collect()}
     assert (got[901].n_tokens, got[902].n_tokens) == (0, 0) and all(r.round_trip for r in got.values())
+
+
+def test_ids_decode_to_the_text(make_docs):
+    ranks = byte_bpe.read_ranks()
+    tokens = make_docs([*ODD, (7, "été 🙂")]).select("text", byte_bpe.encode_checked(F.col("text"), ranks).alias("t"))
+    for r in tokens.select("text", "t.round_trip", byte_bpe.decode_ids(F.col("t.token_ids"), ranks).alias("back")).collect():
+        assert r.round_trip and bytes(r.back).decode() == (r.text or "")
