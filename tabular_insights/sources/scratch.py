@@ -49,3 +49,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table under the scratch root and read back.
+
+    Unlike a checkpoint, the result keeps no partitioning of its own, so a later
+    join shuffles it as a plain table and adaptive execution can split hot keys."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

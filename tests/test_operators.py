@@ -64,16 +64,16 @@ def test_large_dictionary_uses_distributed_path(spark):
     assert a == b
 
 
-def test_running_totals_agree_on_both_paths(spark):
+def test_running_totals_and_positions(spark):
     df = spark.range(0, 5000).withColumn("v", (F.col("id") % 13).cast("long"))
     order = [F.col("v").desc(), F.col("id").asc()]
-    small = cumulative_sum(df, order, F.col("v"), "run")
-    large = cumulative_sum(df, order, F.col("v"), "run", single_task_limit=100)
-    a = {r["id"]: r["run"] for r in small.collect()}
-    b = {r["id"]: r["run"] for r in large.collect()}
-    assert a == b
-    pos = ordinal_positions(df, order, "pos", single_task_limit=100)
-    assert sorted(r["pos"] for r in pos.collect()) == list(range(5000))
+    expected, total = {}, 0
+    for i in sorted(range(5000), key=lambda i: (-(i % 13), i)):
+        total += i % 13
+        expected[i] = total
+    assert {r["id"]: r["run"] for r in cumulative_sum(df, order, F.col("v"), "run").collect()} == expected
+    positions = {r["id"]: r["pos"] for r in ordinal_positions(df, order, "pos").collect()}
+    assert sorted(positions, key=positions.get) == list(expected)
 
 
 def test_exact_quantiles_are_data_values(spark):

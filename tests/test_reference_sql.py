@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tabular_insights.plans import modelling, profiling, quality, reports, scoring_runs
+from tabular_insights.plans import lifecycle, modelling, parties, profiling, quality, reports, scoring_runs
 from tabular_insights.plans.reference_sql import reference_queries, reference_sql
 
 from compare import assert_matches
@@ -58,6 +58,8 @@ QUERIES = {
     "run_leaderboard": scoring_runs.run_leaderboard,
     "outcome_label_audit": scoring_runs.outcome_label_audit,
     "gender_rule_baseline": scoring_runs.gender_rule_baseline,
+    "ticket_party_features": parties.ticket_party_features,
+    "outcome_feedback_job": lifecycle.outcome_feedback_job,
 }
 ORDERED = {"fare_by_class", "survival_pct_by_class", "age_band_stats", "fare_by_class_port", "age_stats_by_class",
            "age_stats_by_sex", "age_stats_by_class_sex", "age_quantiles_exact", "run_leaderboard"}
