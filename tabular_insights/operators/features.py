@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabular_insights.functions.numeric import missing_as_null
 from tabular_insights.operators.ranking import ordinal_positions
 from tabular_insights.sources.scratch import reliable_checkpoint
+from tabular_insights.sources.tables import read_if_present
 
 # Dictionaries up to this many entries are applied as a literal map inside the
 # projection; larger ones are joined (and AQE decides whether to broadcast).
@@ -165,8 +166,12 @@ class Preprocessing:
             self.category.dictionary(spark).write.mode("overwrite").parquet(f"{path}/categories")
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "Preprocessing":
-        meta = spark.read.parquet(f"{path}/settings").first()
+    def load(spark: SparkSession, path: str) -> "Preprocessing | None":
+        """What :meth:`save` wrote at ``path``; None if nothing was saved there."""
+        settings = read_if_present(spark, f"{path}/settings")
+        if settings is None:
+            return None
+        meta = settings.first()
         column = meta["column"]
         if meta["labels"] is not None:
             category = CategoryIndex(column, meta["output"], meta["size"], labels=list(meta["labels"]),

@@ -53,9 +53,9 @@ def headers(split: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:
     )
 
 
-def header_lines(lines: DataFrame, layout: LineLayout = LineLayout()) -> DataFrame:
-    """The raw header lines (line 1 of each file), for keeping across micro-batches."""
-    return lines.filter(F.col(layout.line_no) == 1).select(layout.file, layout.line_no, layout.text)
+def header_lines(lines: DataFrame, layout: LineLayout = LineLayout(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """The raw header lines (line 1 of each file), for keeping across micro-batches, with the columns in ``keep``."""
+    return lines.filter(F.col(layout.line_no) == 1).select(layout.file, layout.line_no, layout.text, *keep)
 
 
 def data_lines_with_header(
@@ -73,13 +73,6 @@ def data_lines_with_header(
     return data.join(hdr, data[layout.file] == hdr["_hfile"], "left").drop("_hfile")
 
 
-def field(name: str) -> Column:
-    """The text of the field named ``name`` by the header, or null if the header lacks it."""
-    pos = F.array_position(F.col("_header"), F.lit(name))
-    return F.when(pos > 0, F.get(F.col("_fields"), (pos - 1).cast("int")))
-
-
-
 def header_has(name: str) -> Column:
     return F.coalesce(F.array_contains(F.col("_header"), F.lit(name)), F.lit(False))
 
@@ -98,10 +91,11 @@ def typed_value(text: Column, type_name: str) -> Column:
 
 
 def typed_columns(schema: StructType) -> tuple[list[Column], Column]:
-    """Typed columns for every schema field and the count of non-null fields that did not parse."""
+    """Typed columns for every schema field and the count of non-null fields that did
+    not parse. Reads the ``_f_<name>`` columns added by :func:`with_named_fields`."""
     cols, bad = [], F.lit(0)
     for f in schema.fields:
-        text = field(f.name)
+        text = F.col(f"_f_{f.name}")
         value = typed_value(text, f.dataType.simpleString())
         cols.append(value.alias(f.name))
         bad = bad + F.when(text.isNotNull() & value.isNull(), 1).otherwise(0)
@@ -144,17 +138,25 @@ def invalid_reason(rules: Rules) -> Column:
 
 def with_named_fields(df: DataFrame, names: list[str]) -> DataFrame:
     """Look each named field up once (``_f_<name>``), so that later checks and
-    casts read a column instead of repeating the header lookup."""
-    return df.withColumns({f"_f_{n}": field(n) for n in names})
+    casts read a column instead of repeating the header lookup. One expression
+    finds them all: a lookup per name would make generated code too long for the
+    JVM to compile."""
+    position = lambda name: (F.array_position("_header", name) - 1).cast("int")
+    found = F.transform(F.array(*[F.lit(n) for n in names]), lambda name: F.get("_fields", position(name)))
+    return df.withColumn("_values", found).withColumns({f"_f_{n}": F.get("_values", F.lit(i)) for i, n in enumerate(names)})
 
 
 def classify(
-    lines: DataFrame, rules: Rules, layout: LineLayout = LineLayout(), known_headers: DataFrame | None = None
+    lines: DataFrame,
+    rules: Rules,
+    layout: LineLayout = LineLayout(),
+    known_headers: DataFrame | None = None,
+    names: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
-    """Data lines with header attached, each rule field looked up once as
-    ``_f_<name>``, and ``_reason`` (null when valid or blank)."""
-    names = list(dict.fromkeys([*rules.required, *rules.required_if_present, *rules.integers, *rules.decimals]))
-    data = with_named_fields(data_lines_with_header(lines, layout, known_headers), names)
+    """Data lines with header attached, each rule field and each of ``names``
+    looked up once as ``_f_<name>``, and ``_reason`` (null when valid or blank)."""
+    wanted = list(dict.fromkeys([*rules.required, *rules.required_if_present, *rules.integers, *rules.decimals, *names]))
+    data = with_named_fields(data_lines_with_header(lines, layout, known_headers), wanted)
     return data.withColumn("_reason", invalid_reason(rules))
 
 

@@ -17,7 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabular_insights.operators.features import Preprocessing
 
@@ -88,12 +87,7 @@ class SurvivalModel:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "SurvivalModel":
-        pipeline = SurvivalModel.load_classifier(path)
-        try:
-            prep = Preprocessing.load(spark, f"{path}/preprocessing")
-        except AnalysisException:
-            prep = None
-        return SurvivalModel(pipeline, prep)
+        return SurvivalModel(SurvivalModel.load_classifier(path), Preprocessing.load(spark, f"{path}/preprocessing"))
 
     @property
     def features(self) -> list[str]:

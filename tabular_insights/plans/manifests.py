@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabular_insights.operators import landed_csv as lc
 from tabular_insights.operators.upsert import VERSION, merge_newest, newest_per_key
@@ -29,7 +28,7 @@ from tabular_insights.plans.passengers import (
 )
 from tabular_insights.sources.scratch import fresh_path
 from tabular_insights.sources.snapshots import SnapshotTable
-from tabular_insights.sources.tables import table_path
+from tabular_insights.sources.tables import read_if_present, table_path
 
 PASSENGER_LINE_RULES = lc.Rules(
     required=("PassengerId", "Pclass", "SibSp", "Parch", "Name", "Sex", "Ticket"),
@@ -39,25 +38,26 @@ PASSENGER_LINE_RULES = lc.Rules(
 )
 VERSION_ORDER = ["created_at", "received_at", "file_name", "line_no"]
 SOURCE = "updated_from"
+IS_LABELLED = "is_labelled"
 
 
 def classified_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their header, looked-up fields and the reason each is invalid (null when valid)."""
-    return lc.classify(lines, PASSENGER_LINE_RULES, known_headers=known_headers)
+    return lc.classify(lines, PASSENGER_LINE_RULES, known_headers=known_headers, names=PASSENGER_COLUMNS)
 
 
 def manifest_parse_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank data line with the right field count, fields as text by header name."""
     data = lc.data_lines_with_header(manifest_lines(spark, folder))
-    ok = data.filter(~F.col("_blank") & lc.right_field_count())
-    return ok.select("file_name", "line_no", *[lc.field(c).alias(c) for c in PASSENGER_COLUMNS])
+    ok = lc.with_named_fields(data.filter(~F.col("_blank") & lc.right_field_count()), PASSENGER_COLUMNS)
+    return ok.select("file_name", "line_no", *[F.col(f"_f_{c}").alias(c) for c in PASSENGER_COLUMNS])
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Lines with the right field count, typed by the passenger schema, with
     ``bad_fields`` counting non-null fields that did not parse."""
     data = lc.data_lines_with_header(lines)
-    ok = data.filter(~F.col("_blank") & lc.right_field_count())
+    ok = lc.with_named_fields(data.filter(~F.col("_blank") & lc.right_field_count()), PASSENGER_COLUMNS)
     cols, bad = lc.typed_columns(PASSENGER_SCHEMA)
     return ok.select("file_name", "line_no", bad.alias("bad_fields"), *cols)
 
@@ -96,27 +96,38 @@ def duplicate_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Loading
-def valid_versions(
-    lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None, classified: DataFrame | None = None
-) -> DataFrame:
-    """Valid lines of labelled (or unlabelled) files, typed, with their version
-    columns. ``classified`` reuses lines already classified."""
-    if classified is None:
-        classified = classified_lines(lines, known_headers)
-    kind = lc.header_has(LABEL) if is_labelled else ~lc.header_has(LABEL)
+def staged_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
+    """Every non-blank data line as a load needs it: the typed columns, the version,
+    whether its file is labelled, and for an invalid line the reason and its text."""
     cols, _ = lc.typed_columns(PASSENGER_SCHEMA)
+    reason = F.col("_reason")
+    return classified_lines(lines, known_headers).filter(~F.col("_blank")).select(
+        *cols, F.col("file_name").alias(SOURCE), *VERSION_ORDER, lc.header_has(LABEL).alias(IS_LABELLED),
+        reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"),
+    )
+
+
+def staged_quarantine(staged: DataFrame) -> DataFrame:
+    """The invalid lines among staged ones, as stored, with the reason."""
+    return staged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+
+
+def valid_versions(lines: DataFrame, is_labelled: bool) -> DataFrame:
+    """Valid lines of labelled (or unlabelled) files, typed, with their version columns."""
     keep = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
-    typed = lc.valid_only(classified).filter(kind).select(*cols, F.col("file_name").alias(SOURCE), *VERSION_ORDER)
-    return typed.select(*keep, SOURCE, *VERSION_ORDER)
+    valid = staged_lines(lines).filter(F.col("reason").isNull() & (F.col(IS_LABELLED) == is_labelled))
+    return valid.select(*keep, SOURCE, *VERSION_ORDER)
 
 
-def newest_lines(
-    lines: DataFrame, is_labelled: bool, known_headers: DataFrame | None = None, classified: DataFrame | None = None
-) -> DataFrame:
+def newest_staged(staged: DataFrame) -> DataFrame:
+    """The newest valid line per passenger, of labelled and of unlabelled files, in one aggregation."""
+    valid = staged.filter(F.col("reason").isNull())
+    return newest_per_key(valid, [IS_LABELLED, ID], VERSION_ORDER, [*PASSENGER_COLUMNS, SOURCE, IS_LABELLED])
+
+
+def newest_lines(lines: DataFrame, is_labelled: bool) -> DataFrame:
     """The newest valid line per passenger among labelled (or unlabelled) files."""
-    columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
-    versions = valid_versions(lines, is_labelled, known_headers, classified)
-    return newest_per_key(versions, ID, VERSION_ORDER, columns + [SOURCE])
+    return newest_staged(staged_lines(lines)).filter(F.col(IS_LABELLED) == is_labelled)
 
 
 def as_versioned(table: DataFrame, columns: list[str]) -> DataFrame:
@@ -131,19 +142,12 @@ def as_versioned(table: DataFrame, columns: list[str]) -> DataFrame:
     return collapsed.select(*columns, F.lit(None).cast("string").alias(SOURCE), F.lit(None).cast(version_type).alias(VERSION))
 
 
-def merge_manifest(
-    current: DataFrame,
-    lines: DataFrame,
-    is_labelled: bool,
-    known_headers: DataFrame | None = None,
-    classified: DataFrame | None = None,
-) -> DataFrame:
-    """The manifest after applying the newest valid line of each passenger;
-    keeps the version columns so later loads can compare against them."""
+def merge_manifest(current: DataFrame, newest: DataFrame, is_labelled: bool) -> DataFrame:
+    """The manifest after applying the newest valid line of each passenger (see
+    :func:`newest_staged`); keeps the version columns so later loads can compare against them."""
     columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
-    base = as_versioned(current, columns)
-    newest = newest_lines(lines, is_labelled, known_headers, classified)
-    return merge_newest(base, newest, ID, columns, [SOURCE])
+    updates = newest.filter(F.col(IS_LABELLED) == is_labelled)
+    return merge_newest(as_versioned(current, columns), updates, ID, columns, [SOURCE])
 
 
 def published(table: DataFrame, is_labelled: bool) -> DataFrame:
@@ -155,11 +159,9 @@ def published(table: DataFrame, is_labelled: bool) -> DataFrame:
 def append_new_quarantined(spark: SparkSession, quarantined: DataFrame, path: str) -> None:
     """Append quarantined lines not already in the quarantine table at ``path``,
     so loading the same landed files twice quarantines each line once."""
-    try:
-        existing = spark.read.parquet(path).select("file_name", "line_no")
-        quarantined = quarantined.join(existing, ["file_name", "line_no"], "left_anti")
-    except AnalysisException:
-        pass
+    existing = read_if_present(spark, path)
+    if existing is not None:
+        quarantined = quarantined.join(existing.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     quarantined.write.mode("append").parquet(path)
 
 
@@ -175,31 +177,25 @@ def ingest_manifests(
     ``quarantine_path``), upsert the newest version of each passenger, and
     commit each merged table as a new snapshot, all or nothing. A table whose
     root is None is left out."""
-    lines = spark.read.parquet(landing_path)
-    # Parsed and classified once, reused by the quarantine and both merges;
-    # each table's newest versions are computed once for the three joins of its merge.
-    classified = classified_lines(lines).persist()
+    # Parsed once for the quarantine and the versions, which serve both merges.
+    staged = staged_lines(spark.read.parquet(landing_path)).persist()
+    newest = newest_staged(staged).persist()
+    results = []
     try:
-        append_new_quarantined(spark, lc.quarantine(classified), quarantine_path)
-        results = []
+        append_new_quarantined(spark, staged_quarantine(staged), quarantine_path)
         for root, is_labelled in ((labelled_root, True), (unlabelled_root, False)):
             if root is None:
                 results.append(None)
                 continue
-            columns = PASSENGER_COLUMNS if is_labelled else UNLABELLED_COLUMNS
             table = SnapshotTable(spark, root)
             current = table.current_version()
             if current is None:
                 raise FileNotFoundError(f"no committed snapshot under {root}")
-            newest = newest_lines(lines, is_labelled, classified=classified).persist()
-            try:
-                base = as_versioned(table.read(current), columns)
-                written = table.write(merge_newest(base, newest, ID, columns, [SOURCE]), version=current + 1)
-            finally:
-                newest.unpersist()
+            written = table.write(merge_manifest(table.read(current), newest, is_labelled), version=current + 1)
             results.append(published(table.read(written), is_labelled))
     finally:
-        classified.unpersist()
+        newest.unpersist()
+        staged.unpersist()
     return results[0], results[1]
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabular_insights.sources.snapshots import SnapshotTable
+from tabular_insights.sources.tables import read_if_present
 
 
 def test_failed_write_leaves_previous_snapshot(spark, tmp_path):
@@ -31,6 +32,24 @@ def test_versions_and_adoption(spark, tmp_path):
     assert reopened.current_version() == 2 and reopened.read().count() == 7
     assert reopened.read(1).count() == 3
     # Rewriting a version (a replayed stream batch) replaces it in place.
-    assert reopened.write(spark.range(9), version=2) == 2
+    assert reopened.write(spark.range(9), version=2, replay=True) == 2
     assert SnapshotTable(spark, str(tmp_path / "table")).read().count() == 9
     assert reopened.current_version(below=2) == 1
+
+
+def test_a_second_load_cannot_hide_the_first(spark, tmp_path):
+    first, second = (SnapshotTable(spark, str(tmp_path / "table")) for _ in range(2))
+    first.write(spark.range(3))
+    seen = first.current_version(), second.current_version()
+    first.write(spark.range(4), version=seen[0] + 1)
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        second.write(spark.range(5), version=seen[1] + 1)
+    assert second.read().count() == 4
+
+
+def test_only_a_missing_path_reads_as_no_table(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "nothing")) is None
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path / "damaged"))
