@@ -20,8 +20,9 @@ from tabular_insights.sources.scratch import reliable_checkpoint
 from tabular_insights.sources.tables import read_if_present
 
 # Dictionaries up to this many entries are applied as a literal map inside the
-# projection; larger ones are joined (and AQE decides whether to broadcast).
-MAX_LITERAL_CATEGORIES = 10_000
+# projection, which each row searches from its start; larger ones are joined (and
+# AQE decides whether to broadcast). Both give the same indexes.
+MAX_LITERAL_CATEGORIES = 100
 
 
 def category_counts(df: DataFrame, column: str) -> DataFrame:
@@ -63,15 +64,16 @@ class CategoryIndex:
         return self._unknown(found)
 
     def _unknown(self, found: Column) -> Column:
+        """``found`` with its gaps handled: "keep" gives values not seen in fitting the
+        index after the last known one and raises on null, "error" raises on both,
+        "null" leaves both null."""
+        if self.handle_invalid == "null":
+            return found
+        value = F.col(self.column)
+        fault = F.raise_error(F.concat(F.lit(f"unseen or null value in {self.column}: "), F.coalesce(value, F.lit("null"))))
         if self.handle_invalid == "keep":
-            # Unseen and null values share the index after the last known one.
-            return F.coalesce(found, F.lit(float(self.size)))
-        if self.handle_invalid == "error":
-            return F.when(
-                found.isNull(),
-                F.raise_error(F.concat(F.lit(f"unseen or null value in {self.column}: "), F.coalesce(F.col(self.column), F.lit("null")))),
-            ).otherwise(found).cast("double")
-        return found  # "null": leave unknowns null
+            return F.when(value.isNull(), fault).otherwise(F.coalesce(found, F.lit(float(self.size)))).cast("double")
+        return F.when(found.isNull(), fault).otherwise(found).cast("double")
 
     def apply(self, df: DataFrame) -> DataFrame:
         if self.labels is not None:

@@ -199,13 +199,19 @@ def test_integer_column_gets_the_unrounded_mean(spark):
     assert [r["n"] for r in filled.collect()] == [1.0, 2.0, 1.5]
 
 
-def test_null_category_raises_when_asked_to(spark):
+@pytest.mark.parametrize("handle_invalid", ["keep", "error"])
+def test_null_category_raises(spark, handle_invalid):
     df = spark.createDataFrame([("male",), (None,)], "Sex string")
-    strict = fit_category_index(df, "Sex", "SexIndex", handle_invalid="error")
     with pytest.raises(Exception, match="null"):
-        strict.apply(df).collect()
-    kept = {r["Sex"]: r["SexIndex"] for r in fit_category_index(df, "Sex", "SexIndex").apply(df).collect()}
-    assert kept == {"male": 0.0, None: 1.0}
+        fit_category_index(df, "Sex", "SexIndex", handle_invalid).apply(df).collect()
+    left = {r["Sex"]: r["SexIndex"] for r in fit_category_index(df, "Sex", "SexIndex", "null").apply(df).collect()}
+    assert left == {"male": 0.0, None: None}
+
+
+def test_fifty_thousand_categories(spark):
+    df = spark.range(50_000).select(F.format_string("v%05d", "id").alias("Sex"), F.col("id").cast("double").alias("expected"))
+    indexed = fit_category_index(df, "Sex", "SexIndex").apply(df)
+    assert indexed.filter("SexIndex = expected").count() == 50_000
 
 
 @pytest.mark.parametrize("max_literal", [10_000, 1])
@@ -236,8 +242,9 @@ def test_one_scan_fit_equals_separate_fits(spark, max_literal):
     prep = fit_preprocessing(df, max_literal=max_literal)
     assert prep.fill_values == fit_means(df, ["Age", "Fare"])
     separate = fit_category_index(df, "Sex", "SexIndex")
-    a = {r["Sex"]: r["SexIndex"] for r in prep.category.apply(df).collect()}
-    b = {r["Sex"]: r["SexIndex"] for r in separate.apply(df).collect()}
+    known = df.filter("Sex IS NOT NULL")
+    a = {r["Sex"]: r["SexIndex"] for r in prep.category.apply(known).collect()}
+    b = {r["Sex"]: r["SexIndex"] for r in separate.apply(known).collect()}
     assert a == b and prep.category.size == 3
 
 
