@@ -1,92 +1,129 @@
 """Toxicity by nearest labelled examples.
 
-A text is a TF-IDF vector over the words that labelled examples show to go with toxic texts. Its
-nearest examples by exact cosine vote, closer ones more. They are found with a block-max inverted
-index: every block of examples has an upper bound for each word, so blocks that can't hold a
-nearer example than those already found are skipped."""
+A text is a TF-IDF vector over all words of the labelled examples, in which words that go with toxic
+examples weigh more. Its nearest examples by exact cosine vote, closer ones more. The cosines come from an
+inverted index, whose commonest words are kept as a matrix, since nearly every example has them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabular_insights.llm.textbytes import ALNUM, distinct, lower_words, slices
+from tabular_insights.llm.textbytes import ALNUM, lower_words, slices
 
 #: Labelled texts that the words and examples are learned from, about; chosen by a hash of the id.
 EXAMPLES = 20_000
-#: A word is telling if it makes toxicity this many times likelier, and if its log-likelihood ratio says that this is no accident.
-LIFT, SIGNIFICANCE, MOST_TERMS = 3.0, 20.0, 4096
-BLOCK = 64
+#: A word's weight grows by itself with each such step of the log-likelihood ratio for toxicity.
+EVIDENCE = 3.0
+#: Words kept as a matrix, and texts compared with it at once.
+COMMON, BATCH = 256, 64
 NEAREST = 15
+#: Examples this near to a text (1 - cosine) count as copies of it, which outvote its other neighbours.
+SAME = 0.01
 SCORE_TYPE = "struct<score: double, neighbours: array<struct<id: bigint, similarity: double>>>"
 
 
 class ExampleIndex(NamedTuple):
-    """Postings by word and block, with each block's greatest weight of each word."""
+    """Postings by word; those of the commonest words are rows of a matrix instead."""
 
     terms: np.ndarray  # sorted word codes
-    idf: np.ndarray
+    worth: np.ndarray  # weight of each word
     ids: np.ndarray
     toxic: np.ndarray
-    bounds: np.ndarray  # blocks x terms
-    first: np.ndarray  # blocks x terms + 1: where the postings of a block's words begin
-    example: np.ndarray  # postings: index within the block
+    place: np.ndarray  # each word's row in ``common``, or -1
+    common: np.ndarray  # common words x examples
+    first: np.ndarray  # terms + 1: where the postings of a word begin
+    example: np.ndarray
     weight: np.ndarray
     prior: float  # share of toxic examples
-    silent: float  # the same among examples without any of the words
+    silent: float  # score of texts that share no word with any example
 
 
-def vectors(texts: pa.Array, terms: np.ndarray, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's terms and their weights: (1 + ln count) times idf, of length 1."""
+def vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's terms and their weights: (1 + ln count) times the word's worth, of length 1."""
     words = lower_words(texts, ALNUM)
     at = np.searchsorted(terms, words.code)
     known = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == words.code) if len(terms) else np.zeros(0, int)
     cell, count = np.unique(words.text[known] * len(terms) + at[known], return_counts=True)
     text, term = np.divmod(cell, max(1, len(terms)))
-    weight = (1 + np.log(count)) * idf[term]
+    weight = (1 + np.log(count)) * worth[term]
     bounds = np.searchsorted(text, np.arange(len(texts) + 1))
     return [(term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum()) if b > a else weight[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def build_index(terms: np.ndarray, idf: np.ndarray, ids: np.ndarray, toxic: np.ndarray, found: list, prior: float, silent: float) -> ExampleIndex:
-    """Index examples that have at least one term, alike ones side by side so that bounds are tight."""
-    order = sorted(range(len(ids)), key=lambda i: (found[i][0].tolist(), found[i][1].tolist(), ids[i]))
-    blocks = -(-len(order) // BLOCK)
-    rows = [(k // BLOCK, t, k % BLOCK, w) for k, i in enumerate(order) for t, w in zip(*(x.tolist() for x in found[i]))]
-    block, term, example, weight = (np.array(x) for x in zip(*sorted(rows))) if rows else (np.zeros(0, int),) * 4
-    bounds = np.zeros((blocks, len(terms)))
-    np.maximum.at(bounds, (block, term), weight)
-    first = np.searchsorted(block * len(terms) + term, np.arange(blocks * len(terms) + 1))
-    return ExampleIndex(terms, idf, ids[order], toxic[order], bounds, first, example, weight, prior, silent)
+def build_index(terms: np.ndarray, worth: np.ndarray, ids: np.ndarray, toxic: np.ndarray, found: list, prior: float, silent: float) -> ExampleIndex:
+    """Index the examples' vectors ``found``, each the positions of its terms and their weights."""
+    example = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
+    term = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in found)], dtype=np.int32)
+    weight = np.concatenate([np.zeros(0, np.float32), *(w for _, w in found)], dtype=np.float32, casting="same_kind")
+    often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON]
+    place = np.full(len(terms), -1, np.int32)
+    place[often] = np.arange(len(often))
+    common = np.zeros((len(often), len(found)), np.float32)
+    dense = place[term] >= 0
+    common[place[term[dense]], example[dense]] = weight[dense]
+    term, example, weight = term[~dense], example[~dense], weight[~dense]
+    first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
+    order = np.argsort(term, kind="stable")
+    return ExampleIndex(terms, worth, ids, toxic, place, common, first, example[order], weight[order], prior, silent)
+
+
+def nearest_of_each(index: ExampleIndex, found: list, k: int = NEAREST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each vector, positions and cosines of the ``k`` nearest examples, nearest first, among those that share a word."""
+    for start in range(0, len(found), BATCH):
+        part = found[start : start + BATCH]
+        asked = np.zeros((len(part), len(index.common)), np.float32)
+        for row, (term, weight) in zip(asked, part):
+            dense = index.place[term] >= 0
+            row[index.place[term[dense]]] = weight[dense]
+        for cosine, (term, weight) in zip(asked @ index.common, part):
+            a, n = index.first[term], index.first[term + 1] - index.first[term]
+            at = np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cosine = cosine + np.bincount(index.example[at], np.repeat(weight, n) * index.weight[at], len(cosine))
+            least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+            near = np.flatnonzero((cosine >= least) & (cosine > 0))
+            near = near[np.lexsort((near, -cosine[near]))][:k]
+            yield near, np.minimum(cosine[near], 1.0)
 
 
 def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and cosines of the ``k`` nearest examples, nearest first, among those that share a word."""
-    best, cosine = np.zeros(0, int), np.zeros(0)
-    limit = index.bounds[:, term] @ weight
-    for block in np.argsort(-limit, kind="stable"):
-        if limit[block] <= 0 or len(best) == k and limit[block] <= cosine[-1]:
-            break
-        scores = np.zeros(BLOCK)
-        for t, w in zip(term, weight):
-            a, b = index.first[block * len(index.terms) + t : block * len(index.terms) + t + 2]
-            scores[index.example[a:b]] += w * index.weight[a:b]
-        near = np.flatnonzero(scores)
-        best, cosine = np.concatenate([best, block * BLOCK + near]), np.concatenate([cosine, scores[near]])
-        top = np.lexsort((best, -cosine))[:k]
-        best, cosine = best[top], cosine[top]
-    return best, cosine
+    """:func:`nearest_of_each` for one vector."""
+    return next(nearest_of_each(index, [(term, weight)], k))
+
+
+def learn(ids: np.ndarray, toxic: np.ndarray, code: np.ndarray, count: np.ndarray, sizes: np.ndarray) -> ExampleIndex:
+    """The index of examples whose distinct words (``sizes`` of them each) and their counts lie back to back."""
+    terms, term = np.unique(code, return_inverse=True)
+    term = term.astype(np.int32)  # here and below: the driver holds all examples' words at once
+    prior = float(toxic.mean()) if len(toxic) else 0.0
+    n = np.bincount(term, minlength=len(terms))
+    bad = np.bincount(term, np.repeat(toxic.astype(np.float32), sizes), len(terms))
+    part = lambda seen, rate: seen * np.log(np.maximum(seen, 1) / n / max(rate, 1e-9))
+    evidence = np.where(bad > prior * n, 2 * (part(bad, prior) + part(n - bad, 1 - prior)), 0.0)
+    worth = (np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + evidence / EVIDENCE)
+    weight = np.log(count, dtype=np.float32)
+    weight += 1
+    weight *= worth.astype(np.float32)[term]
+    ends = np.cumsum(sizes)
+    for a, b in zip(ends - sizes, ends):
+        weight[a:b] /= np.sqrt((weight[a:b] ** 2).sum())
+    order = np.argsort(ids, kind="stable")
+    found = [(term[a:b], weight[a:b]) for a, b in zip((ends - sizes)[order], ends[order])]
+    silent = toxic[sizes == 0]
+    return build_index(terms, worth, ids[order], toxic[order], found, prior, float(silent.sum() / (len(silent) + 1)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
     """Learn from ``labels`` (the id column and ``toxic``, 0 or 1) and the texts of ``docs``.
 
     About ``examples`` labelled texts are read, chosen by a hash of the id, so that what is broadcast and
-    collected has that bound; how rare the telling words are is counted over all documents.
+    collected has that bound; all of their words are indexed. Copies of a text count once.
     Null labels and labels without a document teach nothing."""
     labels = labels.where("toxic IS NOT NULL").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, examples / max(1, labels.count()))
@@ -95,69 +132,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, i
     # copies of one toxic text would make all of its words look telling
     labelled = texts.join(F.broadcast(sample), "id").withColumn("copy", F.sha2("text", 256)).dropDuplicates(["copy"]).drop("copy")
 
-    def count(batches):
+    def cut(batches):
         for batch in batches:
-            toxic = batch.column("toxic").to_numpy()
             for a, b in slices(batch.column("text")):
-                words = lower_words(batch.column("text").slice(a, b - a), ALNUM)
-                code, bounds = distinct(words.code, words.text, b - a)
-                code, at, n = np.unique(code, return_inverse=True, return_counts=True)
-                toxic_n = np.bincount(at, weights=np.repeat(toxic[a:b], np.diff(bounds)), minlength=len(code))
-                yield pa.record_batch([pa.array(code.view(np.int64)), pa.array(toxic_n), pa.array(n)], ["code", "toxic", "n"])
-
-    size, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    prior = toxic / size if size else 0.0
-    part = lambda seen, of, rate: F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / F.col(of) / F.lit(rate))).otherwise(0.0)
-    counts = labelled.mapInArrow(count, "code long, toxic double, n long").groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-    telling = counts.withColumn("clean", F.col("n") - F.col("toxic")).withColumn("ratio", 2 * (part("toxic", "n", max(prior, 1e-9)) + part("clean", "n", max(1 - prior, 1e-9))))
-    telling = telling.where((F.col("toxic") >= LIFT * prior * F.col("n")) & (F.col("ratio") >= SIGNIFICANCE)).orderBy(F.desc("ratio"), "code").limit(MOST_TERMS)
-    terms = np.sort(np.array([r.code for r in telling.select("code").collect()], np.int64).view(np.uint64))
-
-    def frequency(batches):
-        total = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            total[-1] += len(batch)
-            for a, b in slices(batch.column("text")):
-                for term, _ in vectors(batch.column("text").slice(a, b - a), terms, np.ones(len(terms))):
-                    total[term] += 1
-        yield pa.record_batch([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
+                part = batch.slice(a, b - a)
+                words = lower_words(part.column("text"), ALNUM)
+                order = np.lexsort((words.code, words.text))
+                code, text = words.code[order], words.text[order]
+                new = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (text[1:] != text[:-1])])[: len(code)])
+                bounds = pa.array(np.searchsorted(text[new], np.arange(len(part) + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (code[new].view(np.int64), np.diff(new, append=len(code)).astype(np.int32))]
+                yield pa.record_batch([part.column("id"), part.column("toxic"), *lists], ["id", "toxic", "code", "count"])
 
-    seen = np.ones(len(terms) + 1)
-    for r in texts.select("text").mapInArrow(frequency, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
-        seen[r.term] += r.n
-    idf = np.log(seen[-1] / seen[:-1]) + 1
+    rows = labelled.select(F.col("id").cast("long"), "toxic", "text").mapInArrow(cut, "id long, toxic int, code array<long>, count array<int>").toArrow()
+    ids, toxic = rows.column("id").to_numpy(), rows.column("toxic").to_numpy().astype(float)
+    sizes = pc.list_value_length(rows.column("code")).to_numpy().astype(np.int64)
+    code, count = (np.concatenate([np.zeros(0, kind), *(x.flatten().to_numpy() for x in rows.column(c).chunks)], dtype=kind) for c, kind in (("code", np.int64), ("count", np.int32)))
+    del rows
+    pa.default_memory_pool().release_unused()
+    return learn(ids, toxic, code.view(np.uint64), count, sizes)
 
-    def embed(batches):
-        for batch in batches:
-            for a, b in slices(batch.column("text")):
-                part = batch.slice(a, b - a)
-                found = vectors(part.column("text"), terms, idf)
-                yield pa.record_batch([part.column("id"), part.column("toxic"), pa.array([t for t, _ in found], pa.list_(pa.int64())), pa.array([w for _, w in found], pa.list_(pa.float64()))], ["id", "toxic", "term", "weight"])
 
-    rows = labelled.select(F.col("id").cast("long"), "toxic", "text").mapInArrow(embed, "id long, toxic int, term array<long>, weight array<double>").collect()
-    silent = [r.toxic for r in rows if not r.term]
-    rows = [r for r in rows if r.term]
-    found = [(np.array(r.term), np.array(r.weight)) for r in rows]
-    return build_index(terms, idf, np.array([r.id for r in rows], np.int64), np.array([r.toxic for r in rows], float), found, prior, (sum(silent) + prior) / (len(silent) + 1))
+def judge(index: ExampleIndex, near: np.ndarray, cosine: np.ndarray) -> float:
+    """The share of toxic votes, which fade with the square of the distance; the less alike the nearest example is, the more one further vote for harmless counts."""
+    votes = ((1 + SAME - cosine[0]) / (1 + SAME - cosine)) ** 2
+    return float(votes @ index.toxic[near] / (votes.sum() + 1 - cosine[0]))
 
 
 def toxicity(text: Column, index: ExampleIndex) -> Column:
     """A struct of ``score`` (0 to 1) and ``neighbours``, the examples that decided it with their cosines.
 
-    Votes weigh the square of the cosine relative to the nearest example's, against one vote for the share of
-    toxic examples. Texts without telling words, among them empty and null ones, get the share of toxic texts among such examples."""
+    Texts that share no word with an example, among them empty and null ones, get the share of
+    toxic texts among examples without words, counting one harmless one more."""
 
     def score(texts: pa.Array) -> pa.Array:
         found = []
         for a, b in slices(texts):
-            for term, weight in vectors(texts.slice(a, b - a), index.terms, index.idf):
-                if not len(term):
-                    found.append({"score": index.silent, "neighbours": []})
-                    continue
-                near, cosine = nearest(index, term, weight)
-                votes = (cosine / cosine[0]) ** 2
-                share = (votes @ index.toxic[near] + index.prior) / (votes.sum() + 1)
-                found.append({"score": float(share), "neighbours": [{"id": int(index.ids[i]), "similarity": float(c)} for i, c in zip(near, cosine)]})
+            for near, cosine in nearest_of_each(index, vectors(texts.slice(a, b - a), index.terms, index.worth)):
+                neighbours = [{"id": i, "similarity": c} for i, c in zip(index.ids[near].tolist(), cosine.tolist())]
+                found.append({"score": judge(index, near, cosine) if len(near) else index.silent, "neighbours": neighbours})
         return pa.array(found, pa.struct([("score", pa.float64()), ("neighbours", pa.list_(pa.struct([("id", pa.int64()), ("similarity", pa.float64())])))]))
 
     return F.arrow_udf(score, SCORE_TYPE)(text)

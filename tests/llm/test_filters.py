@@ -72,6 +72,16 @@ def test_toxic_words_decide(spark, make_docs):
     assert toxicity.fit_toxicity(make_docs([]), labels.limit(0)).prior == 0
 
 
+@pytest.mark.parametrize("copies", [0, 150])
+def test_half_of_the_labels_are_toxic(spark, make_docs, copies):
+    rows = [(i, prose(ENGLISH, 40, i) + (" vile rotten" if i % 2 else "")) for i in range(200)]
+    rows += [(1000 + i, "one harsh line") for i in range(copies)]
+    labels = spark.createDataFrame([(i, int(i % 2 or i >= 1000)) for i, _ in rows], "doc_id long, toxic int")
+    index = toxicity.fit_toxicity(make_docs(rows), labels)
+    test = make_docs([(300, "They are ROTTEN and vile."), *((i, prose(ENGLISH, 40, i)) for i in range(301, 340)), *ODD[:4]])
+    assert sorted(r.doc_id for r in toxicity.drop_toxic(test, index).collect()) == [1, 2, 3, 4, *range(301, 340)]
+
+
 @pytest.mark.parametrize(
     ("expression", "families", "permissive"),
     [("MIT", {"mit"}, True), ("MIT AND GPL-3.0", {"mit", "gpl"}, False), ("(GPL-2.0 WITH x) OR Apache-2.0 see file", {"gpl", "apache"}, True), ("", set(), False), ("OR )", set(), False), ("(MIT and", {"mit"}, True)],
