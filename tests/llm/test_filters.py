@@ -82,6 +82,14 @@ def test_half_of_the_labels_are_toxic(spark, make_docs, copies):
     assert sorted(r.doc_id for r in toxicity.drop_toxic(test, index).collect()) == [1, 2, 3, 4, *range(301, 340)]
 
 
+def test_copy_of_a_toxic_example_without_telling_words(spark, make_docs):
+    rows = [(i, prose(GERMAN if i % 10 == 0 else ENGLISH, 40, i) + f" seltsam{i}") for i in range(200)]
+    index = toxicity.fit_toxicity(make_docs(rows), spark.createDataFrame([(i, int(i in (20, 33))) for i in range(200)], "doc_id long, toxic int"))
+    got = {r[0]: r[1] for r in make_docs(rows).select("doc_id", toxicity.toxicity(F.col("text"), index).alias("p")).collect()}
+    assert [i for i in got if got[i]["score"] >= 0.5] == [20, 33]
+    assert all(p["neighbours"][0]["id"] == i and p["neighbours"][0]["similarity"] > 0.999 for i, p in got.items())
+
+
 @pytest.mark.parametrize(
     ("expression", "families", "permissive"),
     [("MIT", {"mit"}, True), ("MIT AND GPL-3.0", {"mit", "gpl"}, False), ("(GPL-2.0 WITH x) OR Apache-2.0 see file", {"gpl", "apache"}, True), ("", set(), False), ("OR )", set(), False), ("(MIT and", {"mit"}, True)],
