@@ -17,7 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NAMES = "password|passwd|pwd|secret|token|api_?key"
-CANDIDATE = rf"\bAKIA[0-9A-Z]{{16}}\b|\b(?i:{NAMES})\s{{0,3}}[=:]\s{{0,3}}[\"']?[^\s\"']{{6,}}+|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{20,}}+"
+#: What a name may consist of: the characters of long strings but "=", so that a path before a name doesn't hide it.
+_PART = "[A-Za-z0-9+/_-]"
+_ASSIGN = r"(?:\\?[\"'])?\s*+[=:]"
+#: A name with a credential word anywhere in it, up to its value. Both are looked for from the name's start only, so long names take linear time.
+ASSIGNED = rf"(?={_PART}++{_ASSIGN})(?={_PART}*?(?i:{NAMES})){_PART}++{_ASSIGN}[=:]?>?\s*+(?:\\?[\"'])?(?=[^\s\"']{{6}})"
+CANDIDATE = rf"\bAKIA[0-9A-Z]{{16}}\b|(?<!{_PART}){ASSIGNED}[^\s\"']++|(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{20,}}+"
 CONTEXT = 40
 #: Labelled findings that the forest is trained on, about; chosen by a hash of the text.
 FINDINGS = 20_000
@@ -38,7 +43,7 @@ def candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source"
     cut = docs.select(*others, F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("hits"), text.alias("_text"))
     cut = cut.where(F.size("hits") > 0).withColumn("between", F.split("_text", CANDIDATE, -1))
     rows = cut.select(*others, "path", "between", F.posexplode("hits").alias("nth", "found"))
-    value = F.regexp_replace("found", rf"^(?i:{NAMES})\s*[=:]\s*[\"']?", "")
+    value = F.regexp_replace("found", f"^{ASSIGNED}", "")
     return rows.select(
         *others, "path", "nth", "found", value.alias("value"),
         F.right(F.get("between", F.col("nth")), F.lit(CONTEXT)).alias("before"), F.left(F.get("between", F.col("nth") + 1), F.lit(CONTEXT)).alias("after"),
@@ -56,7 +61,7 @@ def _features(found: DataFrame, dictionary: str) -> DataFrame:
         .withColumn("changes", changes / F.greatest(F.length("value"), F.lit(1)))
         .withColumn("digits", 1 - share("[0-9]"))
         .withColumn("dictionary", 1 - share(dictionary))
-        .withColumn("named", flag(near.rlike(rf"({NAMES}|credential|login|key)\W*$")))
+        .withColumn("named", flag((F.col("found") != F.col("value")) | near.rlike(rf"({NAMES}|credential|login|key)\W*$")))
         .withColumn("hashed", flag(near.rlike(r"(commit|checksum|sha\d*|md5|digest|hash|revision|uuid)\W*$")))
         .withColumn("test_path", flag(F.lower("path").rlike("test|example|sample|mock|fixture|docs?/")))
     )
@@ -65,7 +70,8 @@ def _features(found: DataFrame, dictionary: str) -> DataFrame:
 def fit_secrets(findings: DataFrame, most: int = FINDINGS) -> SecretModel:
     """Train on ``findings``: ``text`` around one finding, its ``path``, the finding's ``value`` and ``secret``, true or false.
 
-    About ``most`` of them are used. Rows with a null text, value or label teach nothing. The dictionary is the commonest
+    About ``most`` of them are used. Rows with a null text, value or label teach nothing, nor do values that
+    are no candidates, which the forest is never asked about. The dictionary is the commonest
     words around them."""
     findings = findings.dropna(subset=["text", "value", "secret"])
     share = min(1.0, most / max(1, findings.count()))

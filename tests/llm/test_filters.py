@@ -132,3 +132,17 @@ def test_secrets_are_told_from_hashes(spark, make_docs):
     test = make_docs([(7, f"the token={code(40)} and commit {code(40)} end"), *ODD])
     got = sorted((r.doc_id, r.nth, r.secret) for r in secrets.scan_secrets(test, model).collect())
     assert got == [(7, 0, True), (7, 1, False)]
+
+
+@pytest.mark.parametrize(
+    ("text", "value"),
+    [  # credentials made up for the test
+        ("db_password: hunter22", "hunter22"), ("client_secret = abc123xyz", "abc123xyz"), ("secret_key = abc123xyz", "abc123xyz"),
+        ('{"password": "hunter22"}', "hunter22"), ("clientSecret='abc123xyz'", "abc123xyz"), ("password => 'hunter22'", "hunter22"),
+        ('"{\\"api_key\\": \\"hunter22\\"}"', "hunter22\\"), ("configuration/settings/DB_PASSWORD_MAIN      = hunter22", "hunter22"),
+        ("password=hunter22", "hunter22"), ("token = \"0123456789abcdef0123456789abcdef\"", "0123456789abcdef0123456789abcdef"),
+    ],
+)
+def test_values_assigned_to_credential_names(make_docs, text, value):
+    found = secrets.candidates(make_docs([(1, f"set {text} here"), (2, "passwords are long: no value"), (3, "token_" * 50_000)])).where("doc_id < 3").collect()
+    assert [(r.doc_id, r.value, r.before) for r in found if r.found != r.value] == [(1, value, found[0].before)]
