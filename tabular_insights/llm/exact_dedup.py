@@ -51,6 +51,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`mark_copies` drops; columns unchanged."""
-    dropped = mark_copies(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each group of equal texts, one with the smallest id; columns unchanged.
+
+    Rows are chosen themselves, not by their ids, so ids may be null or repeated: a null id stays only if
+    the whole group has none. Copies are merged where they lie before they are shuffled."""
+    content = normalised(F.col(text_col))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).isNull(), F.col(id_col)).alias("rank"), F.sha2(content, 256).alias("digest"), F.xxhash64(content).alias("check"))
+    return rows.groupBy("digest", "check").agg(F.min_by("row", "rank").alias("row")).select("row.*")

@@ -56,6 +56,14 @@ def test_near_duplicates_match_brute_force(make_docs, length):
     assert got == {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(make_docs):
+    rows = [(1, "a"), (5, "a"), (5, "b"), (None, "a"), (None, "c"), (None, "c"), (7, "d"), (7, "d")]
+    docs = make_docs(rows)
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a", 1), ("b", 5), ("c", None), ("d", 7)]
+
+
 def test_near_duplicates_of_nothing(make_docs):
     assert near_dedup.near_duplicates(make_docs([])).count() == 0
 
