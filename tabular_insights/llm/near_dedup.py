@@ -176,23 +176,39 @@ def links(sketches: DataFrame, texts: DataFrame, length: int, percent: int) -> D
     return linked.unionByName(more.select("a", "b"))
 
 
+def _key(id_col: str, text_col: str) -> Column:
+    """The id, or for rows without one a number from the text, beyond usual ids so that these name components first."""
+    return F.coalesce(F.col(id_col), F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64(text_col), 2))
+
+
+def _components(docs: DataFrame, length: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, its key ``id``, ``n`` and ``component_id`` of every row."""
+    texts = docs.select(F.col(id_col).alias("doc_id"), _key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    sketches = reliable_checkpoint(texts.select("doc_id", "id", _sketch_with(length)("text").alias("sketch")).select("doc_id", "id", "sketch.*"))
+    classes = reliable_checkpoint(sketches.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "bands")).alias("first")).select("digest", "first.*"))
+    # rows without an id that have one text have one key, and one of them is enough to compare
+    unnamed = texts.where("doc_id IS NULL").select("id", "text").dropDuplicates(["id"])
+    groups = connected(links(classes, texts.where("doc_id IS NOT NULL").select("id", "text").unionByName(unnamed), length, percent))
+    named = classes.join(groups, classes.id == groups.node, "left").select("digest", F.coalesce("component", "id").alias("component"))
+    return sketches.join(named, "digest", "left").select("doc_id", "id", "n", F.coalesce("component", "id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
     Two texts are linked if their sets of ``length``-word shingles have ``percent`` % of their union in common;
     a component is what links connect, named by its smallest id, and that row is kept. Texts without
     words, null ones among them, have no shingles, are linked with nothing and kept. Rows with equal sets,
-    such as copies, enter the search as one. Rows repeated with one id share its fate. Ids must not be null."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = reliable_checkpoint(texts.select("id", _sketch_with(length)("text").alias("sketch")).select("id", "sketch.*"))
-    classes = reliable_checkpoint(sketches.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "bands")).alias("first")).select("digest", "first.*"))
-    groups = connected(links(classes, texts, length, percent))
-    named = classes.join(groups, classes.id == groups.node, "left").select("digest", F.coalesce("component", "id").alias("component"))
-    found = sketches.join(named, "digest", "left").withColumn("component_id", F.coalesce("component", "id"))
-    return found.select(F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+    such as copies, enter the search as one. Rows repeated with one id share its fate. Rows with a null id are
+    compared like others; one is kept only if its component has no id at all, which a number from its text
+    then names, and null ids with the same text share its fate."""
+    found = _components(docs, length, percent, id_col, text_col)
+    return found.select("doc_id", F.col("n").alias("n_shingles"), "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each component; columns unchanged."""
-    dropped = near_duplicates(docs, length, percent, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with one row of each component; columns unchanged. Of rows with a null id and the same text, one is left at most."""
+    dropped = _components(docs, length, percent, id_col, text_col).where("id <> component_id").select("id")
+    rows = docs.where(F.col(id_col).isNotNull()).unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates([text_col]))
+    keyed = rows.select(F.struct("*").alias("row"), _key(id_col, text_col).alias("id"))
+    return keyed.join(dropped, "id", "left_anti").select("row.*")

@@ -64,6 +64,15 @@ def test_one_row_of_each_text_stays_whatever_the_ids(make_docs):
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a", 1), ("b", 5), ("c", None), ("d", 7)]
 
 
+def test_near_duplicates_with_null_ids(make_docs):
+    long, other = prose(100, 1), prose(100, 2)
+    rows = [(None, long), (3, long), (4, long + " end"), (None, long + " stop"), (None, other), (None, other), (None, other + " end")]
+    found = near_dedup.near_duplicates(make_docs(rows)).collect()
+    assert sorted(r.component_id for r in found)[:4] == [3] * 4 and len({r.component_id for r in found}) == 2
+    assert [r.doc_id for r in found if r.component_id == 3 and r.kept] == [3]
+    assert sorted(r.doc_id or 0 for r in near_dedup.drop_near_duplicates(make_docs(rows)).collect()) == [0, 3]
+
+
 def test_near_duplicates_of_nothing(make_docs):
     assert near_dedup.near_duplicates(make_docs([])).count() == 0
 
