@@ -146,11 +146,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """``docs`` with a struct column ``passages``: ``n_words``, ``n_hit`` (words inside any
     occurrence), ``hit`` (a bit per word, empty if none) and ``items`` (sorted names of benchmark items with a window in the text).
 
-    The benchmark's size is measured first. It is searched for in passes over shares of at
+    The benchmark's size is measured first, without repeated items. It is searched for in passes over shares of at
     most about ``pass_bytes`` each, so what a task holds doesn't grow with the benchmark. Null
     texts on either side have no words, and an item without an id is named by an empty string.
     ``docs`` keeps its rows and other columns and is not shuffled."""
-    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.coalesce("text", F.lit("")).alias("text"))
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("name"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = 1 + size // pass_bytes
     found = docs.withColumn("passages", F.lit(None).cast(FOUND_TYPE))

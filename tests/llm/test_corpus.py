@@ -104,6 +104,14 @@ def test_benchmark_passages(spark, make_docs, pass_bytes):
     assert kept.columns == make_docs([]).columns and kept.count() == sum(r.passages.n_hit == 0 for r in got)
 
 
+def test_repeated_benchmark_items_are_searched_once(spark, make_docs, monkeypatch):
+    sizes, build = [], decontamination.build_searchers
+    monkeypatch.setattr(decontamination, "build_searchers", lambda texts, window: sizes.append(len(texts)) or build(texts, window))
+    items = spark.createDataFrame([("a", prose(20, 1))] * 50, "item_id string, text string")
+    decontamination.find_passages(make_docs([(1, "x")]), items, pass_bytes=1000)
+    assert sizes == [1]
+
+
 def test_chats_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "\\", "\\-", "[\\INST]", "<s><s>", None, "", "a\nb", "<<s>/s>", "\\\\-<|im_end|>"]
     turns = [(c, t, "user" if t % 2 == 0 else "assistant", texts[(c + t) % len(texts)], "x") for c in range(10) for t in range(4)]
