@@ -1,4 +1,4 @@
-"""The operators applied to the corpus tables ``documents``, ``labels`` and ``benchmark`` of a folder."""
+"""The operators applied to the corpus tables ``documents``, ``labels``, ``benchmark`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from tabular_insights.llm.exact_dedup import mark_copies
 from tabular_insights.llm.language_id import fit_languages, language_of
 from tabular_insights.llm.licenses import license_scan
 from tabular_insights.llm.near_dedup import near_duplicates
+from tabular_insights.llm.simhash import similar_fingerprints
 from tabular_insights.llm.toxicity import fit_toxicity, toxicity
+from tabular_insights.llm.whitening import fit_whitening, whiten
 from tabular_insights.sources.tables import read_table
 
 
@@ -59,3 +61,16 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens, and of the text decoded from them."""
     return token_digests(read_table(spark, folder, "documents"), read_ranks())
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and the groups that they form."""
+    return similar_fingerprints(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding along the eight strongest components of all of them, in steps of 1/1024."""
+    known = "embedding IS NOT NULL AND forall(embedding, c -> c IS NOT NULL AND abs(c) < double('Infinity'))"
+    fixed = F.expr("transform(embedding, c -> floor(1024D * c) + 100000)").alias("vector")
+    vectors = read_table(spark, folder, "embeddings").where(known).select("vec_id", fixed)
+    return whiten(vectors, fit_whitening(vectors))
