@@ -34,8 +34,6 @@ def pair_counts(
     join of the two tables on ``key`` would give them, computed from per-key
     counts on each side. Columns: *groups, label_text, prediction_text, n_pairs."""
     groups = groups or []
-    # Both sides are dealt out by the key once; the counts and the join reuse that.
-    labels, predictions = labels.repartition(F.col(key)), predictions.repartition(F.col(key))
     left = labels.groupBy(key, label_text).agg(F.count(F.lit(1)).alias("_k"))
     right = predictions.groupBy(*groups, key, prediction_text).agg(F.count(F.lit(1)).alias("_m"))
     joined = left.join(right, key, "inner")

@@ -25,16 +25,18 @@ from tabular_insights.sources.tables import read_if_present
 MAX_LITERAL_CATEGORIES = 100
 
 
-def category_counts(df: DataFrame, column: str) -> DataFrame:
-    """Rows per distinct non-null value (map-side combined, so a hot value is cheap)."""
-    return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+def category_counts(df: DataFrame, column: str, rows: Column | None = None) -> DataFrame:
+    """Rows per distinct non-null value (map-side combined, so a hot value is cheap).
+    Where a row of ``df`` stands for several, ``rows`` says for how many."""
+    count = F.count(F.lit(1)) if rows is None else F.sum(rows)
+    return df.filter(F.col(column).isNotNull()).groupBy(column).agg(count.alias("n_rows"))
 
 
-def category_dictionary(df: DataFrame, column: str, index_col: str = "index") -> DataFrame:
+def category_dictionary(df: DataFrame, column: str, index_col: str = "index", rows: Column | None = None) -> DataFrame:
     """Each distinct non-null value with ``n_rows`` and its 0-based rank by
     ``n_rows`` descending, ties by the value ascending in code point order, as
     a double -- the order of a frequency-ranked string indexer."""
-    counts = category_counts(df, column)
+    counts = category_counts(df, column, rows)
     ranked = ordinal_positions(counts, [F.col("n_rows").desc(), F.col(column).asc()], "_pos")
     return ranked.select(column, "n_rows", F.col("_pos").cast("double").alias(index_col))
 
@@ -93,17 +95,18 @@ class CategoryIndex:
 
 
 def fit_category_index(
-    df: DataFrame, column: str, output: str, handle_invalid: str = "keep", max_literal: int = MAX_LITERAL_CATEGORIES
+    df: DataFrame, column: str, output: str, handle_invalid: str = "keep", max_literal: int = MAX_LITERAL_CATEGORIES,
+    rows: Column | None = None,
 ) -> CategoryIndex:
     """Fit a frequency-ranked dictionary of ``column``; small ones become a literal map."""
-    counts = category_counts(df, column)
+    counts = category_counts(df, column, rows)
     # At most max_literal + 1 rows reach the driver: enough to tell whether the
     # dictionary is small without a separate counting job.
-    rows = counts.limit(max_literal + 1).collect()
-    if len(rows) <= max_literal:
-        ordered = sorted(rows, key=lambda r: (-r["n_rows"], r[column]))
-        return CategoryIndex(column, output, len(rows), labels=[r[column] for r in ordered], handle_invalid=handle_invalid)
-    table = reliable_checkpoint(category_dictionary(df, column))
+    found = counts.limit(max_literal + 1).collect()
+    if len(found) <= max_literal:
+        ordered = sorted(found, key=lambda r: (-r["n_rows"], r[column]))
+        return CategoryIndex(column, output, len(found), labels=[r[column] for r in ordered], handle_invalid=handle_invalid)
+    table = reliable_checkpoint(category_dictionary(df, column, rows=rows))
     return CategoryIndex(column, output, table.count(), table=table, handle_invalid=handle_invalid)
 
 

@@ -39,8 +39,10 @@ def column_means(df: DataFrame, columns: list[str], suffix: str = "_mean") -> Da
     return df.agg(*[F.avg(missing_as_null(F.col(c).cast("double"))).alias(f"{c}{suffix}") for c in columns])
 
 
-def _describe_parts(df: DataFrame, columns: list[str]) -> tuple[list[Column], list[Column]]:
-    """Aggregates for :func:`describe` and the row structs that read them back."""
+def describe(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column: count of non-null values; for numeric columns mean,
+    sample stddev, min and max as doubles; for text columns min and max in
+    code point order. One aggregation for all columns, then unpivoted."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     aggs: list[Column] = []
     rows: list[Column] = []
@@ -70,37 +72,9 @@ def _describe_parts(df: DataFrame, columns: list[str]) -> tuple[list[Column], li
                 *[v.alias(n) for v, n in zip(fields, names)],
             )
         )
-    return aggs, rows
-
-
-def describe(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: count of non-null values; for numeric columns mean,
-    sample stddev, min and max as doubles; for text columns min and max in
-    code point order. One aggregation for all columns, then unpivoted."""
-    aggs, rows = _describe_parts(df, columns)
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-def profile_in_one_pass(df: DataFrame, id_col: str, describe_columns: list[str]) -> dict[str, DataFrame]:
-    """Row count, null counts and column summaries from one scan: a single
-    aggregation whose one-row result is checkpointed and read back as the
-    three reports ``row_count``, ``null_counts`` and ``describe``.
-
-    The distinct id count runs as its own aggregation over the id column: a
-    distinct aggregate inside the wide one would make Spark expand every row
-    of the whole scan."""
-    aggs, rows = _describe_parts(df, describe_columns)
-    nulls = [F.count_if(F.col(c).isNull()).alias(f"null{i}") for i, c in enumerate(df.columns)]
-    distinct_ids = df.agg(F.count_distinct(F.col(id_col))).first()[0]
-    counts = [F.count(F.lit(1)).alias("rows"), F.lit(distinct_ids).cast("long").alias("distinct_ids")]
-    one = reliable_checkpoint(df.agg(*counts, *nulls, *aggs))
-    return {
-        "row_count": one.select("rows", "distinct_ids"),
-        "null_counts": one.select(*[F.col(f"null{i}").alias(c) for i, c in enumerate(df.columns)]),
-        "describe": one.select(F.inline(F.array(*rows))),
-    }
-
-
 def _distribution_measures(value: Column, accuracy: int) -> list[Column]:
     v = missing_as_null(value)
     return [
@@ -150,9 +124,7 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: list[float]) -> D
     in value order (distributed when the histogram is large), then one
     filter-and-min per q."""
     v = missing_as_null(F.col(column).cast("double"))
-    hist = df.select(v.alias("value")).filter(F.col("value").isNotNull()).groupBy("value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    hist = reliable_checkpoint(df.select(v.alias("value")).filter(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n")))
     running = cumulative_sum(hist, [F.col("value").asc()], F.col("n"), "upto")
     total = hist.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"))
     qs = F.array(*[F.lit(float(q)) for q in probabilities])

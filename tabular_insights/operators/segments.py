@@ -84,7 +84,8 @@ def _sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], centr
     return near.selectExpr(*terms)
 
 
-def _pearson(k: int) -> Column:
+def pearson(k: int) -> Column:
+    """The coefficient of pair ``k`` from its sums ``n_k``, ``x_k``, ``y_k``, ``xy_k``, ``xx_k`` and ``yy_k``; null for a constant column."""
     n, x, y, xy, xx, yy = (F.col(f"{name}_{k}") for name in ("n", "x", "y", "xy", "xx", "yy"))
     var_x, var_y = n * xx - x * x, n * yy - y * y
     # What rounding leaves of a constant column's variance is no variance.
@@ -99,7 +100,7 @@ def correlations(df: DataFrame, target: str, columns: list[str], prefix: str | N
     prefix = f"{target}_" if prefix is None else prefix
     cols = [target] + [c for c in columns if c != target]
     sums = _sums(df, cols, [(target, c) for c in columns], centres or {})
-    return sums.select(*[_pearson(k).alias(f"{prefix}{c}") for k, c in enumerate(columns)])
+    return sums.select(*[pearson(k).alias(f"{prefix}{c}") for k, c in enumerate(columns)])
 
 
 def correlation_matrix(df: DataFrame, columns: list[str], centres: dict[str, float] | None = None) -> DataFrame:
@@ -107,5 +108,5 @@ def correlation_matrix(df: DataFrame, columns: list[str], centres: dict[str, flo
     column_b, pearson -- every pair from one aggregation of plain sums, over
     the rows where both columns are known."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), _pearson(k).alias("pearson")) for k, (a, b) in enumerate(pairs)]
+    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), pearson(k).alias("pearson")) for k, (a, b) in enumerate(pairs)]
     return _sums(df, columns, pairs, centres or {}).select(F.inline(F.array(*rows)))

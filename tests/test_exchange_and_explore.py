@@ -76,19 +76,32 @@ def test_one_pass_segments_equal_the_single_reports(spark, data_root, report, qu
     assert sorted(map(tuple, one_pass.collect()), key=str) == sorted(map(tuple, single.collect()), key=str)
 
 
-def test_one_pass_profile_equals_the_single_profiles(spark, data_root):
-    from tabular_insights.operators import profile
-
-    folder = os.path.join(data_root, "odd")
-    raw = spark.read.parquet(os.path.join(folder, "passengers.parquet"))
-    one = profile.profile_in_one_pass(raw, "PassengerId", profiling.DESCRIBED)
-    assert one["row_count"].collect() == profiling.passenger_row_count(spark, folder).collect()
-    assert one["null_counts"].collect() == profiling.null_counts(spark, folder).collect()
-    got = {r["column_name"]: r for r in one["describe"].collect()}
-    for r in profiling.describe_columns(spark, folder).collect():
-        for k, v in r.asDict().items():
-            # Sums merge in a different order in the combined aggregation.
-            assert got[r["column_name"]][k] == v or math.isclose(got[r["column_name"]][k], v, rel_tol=1e-12)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profiles_correlations_and_cohorts_equal_the_single_reports(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    found = explore.explore(spark.read.parquet(os.path.join(folder, "passengers.parquet")))
+    for name, query in {
+        "row_count": profiling.passenger_row_count, "null_counts": profiling.null_counts, "describe": profiling.describe_columns,
+        "3_cohort_rose": reports.cohort_rose, "4_cohort_jack": reports.cohort_jack, "7_target_correlations": reports.target_correlations,
+    }.items():
+        got, single = found[name], query(spark, folder)
+        assert got.columns == single.columns
+        for a, b in zip(sorted(map(tuple, got.collect()), key=str), sorted(map(tuple, single.collect()), key=str), strict=True):
+            assert all(x == y or math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a, b)), name
+
+
+def test_explore_reads_the_manifest_three_times(spark, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "passengers.parquet"))
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        yield from batches
+
+    explored = explore.explore(raw.coalesce(1).mapInArrow(counted, raw.schema))
+    for report in explored.values():
+        report.collect()
+    assert reads.value == 3
 
 
 def test_csv_scans(spark, data_root):

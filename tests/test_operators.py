@@ -1,6 +1,7 @@
 """Operators on micro inputs built in the test."""
 
 import math
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -187,8 +188,12 @@ def test_hot_id_pairs_are_counted_not_built(spark):
     counted = pair_counts(labels, preds, "PassengerId", "Survived", "Survived_Prediction", ["run_id"])
     total = counted.agg(F.sum("n_pairs")).first()[0]
     assert total == 3000 * 3000 + 100
-    plan = counted._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count" in plan
+    plan = counted._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].split("\n")
+    counts = [i for i, line in enumerate(plan) if "partial_count" in line]
+    assert len(counts) == 2
+    for i in counts:  # between a count and the rows that it reads, nothing is shuffled
+        below = list(takewhile(lambda line: line.index("+-") > plan[i].index("+-") if "+-" in line else True, plan[i + 1 :]))
+        assert not any("Exchange" in line for line in below), plan
 
 
 def test_integer_column_gets_the_unrounded_mean(spark):
