@@ -11,14 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.llm.textbytes import ALNUM, lower_words, slices
+from tabular_insights.sources.scratch import stored
 
-#: Labelled texts that the words and examples are learned from, about; chosen by a hash of the id.
-EXAMPLES = 20_000
+#: Labelled texts that the words and examples are learned from, about, and what they may measure together;
+#: chosen by a hash of the id. Together they bound the index, which each task holds once.
+EXAMPLES, EXAMPLE_BYTES = 20_000, 100 << 20
 #: A word's weight grows by itself with each such step of the log-likelihood ratio for toxicity.
 EVIDENCE = 3.0
 #: Words kept as a matrix, and texts compared with it at once.
@@ -26,6 +27,7 @@ COMMON, BATCH = 256, 64
 NEAREST = 15
 #: Examples this near to a text (1 - cosine) count as copies of it, which outvote its other neighbours.
 SAME = 0.01
+SLICE = 1 << 20
 SCORE_TYPE = "struct<score: double, neighbours: array<struct<id: bigint, similarity: double>>>"
 
 
@@ -35,7 +37,7 @@ class ExampleIndex(NamedTuple):
     terms: np.ndarray  # sorted word codes
     worth: np.ndarray  # weight of each word
     ids: np.ndarray
-    toxic: np.ndarray
+    toxic: np.ndarray  # share of toxic labels among equal texts
     place: np.ndarray  # each word's row in ``common``, or -1
     common: np.ndarray  # common words x examples
     first: np.ndarray  # terms + 1: where the postings of a word begin
@@ -48,8 +50,9 @@ class ExampleIndex(NamedTuple):
 def vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's terms and their weights: (1 + ln count) times the word's worth, of length 1."""
     words = lower_words(texts, ALNUM)
-    at = np.searchsorted(terms, words.code)
-    known = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == words.code) if len(terms) else np.zeros(0, int)
+    code = words.code.view(np.int64)
+    at = np.searchsorted(terms, code)
+    known = np.flatnonzero(terms[np.minimum(at, len(terms) - 1)] == code) if len(terms) else np.zeros(0, int)
     cell, count = np.unique(words.text[known] * len(terms) + at[known], return_counts=True)
     text, term = np.divmod(cell, max(1, len(terms)))
     weight = (1 + np.log(count)) * worth[term]
@@ -57,21 +60,17 @@ def vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> list[tuple
     return [(term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum()) if b > a else weight[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def build_index(terms: np.ndarray, worth: np.ndarray, ids: np.ndarray, toxic: np.ndarray, found: list, prior: float, silent: float) -> ExampleIndex:
-    """Index the examples' vectors ``found``, each the positions of its terms and their weights."""
-    example = np.repeat(np.arange(len(found), dtype=np.int32), [len(t) for t, _ in found])
-    term = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in found)], dtype=np.int32)
-    weight = np.concatenate([np.zeros(0, np.float32), *(w for _, w in found)], dtype=np.float32, casting="same_kind")
+def build_index(terms: np.ndarray, worth: np.ndarray, ids: np.ndarray, toxic: np.ndarray, term: np.ndarray, example: np.ndarray, weight: np.ndarray, prior: float, silent: float) -> ExampleIndex:
+    """Index the examples by postings: positions of a term and of an example, and the weight, sorted by term."""
     often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON]
-    place = np.full(len(terms), -1, np.int32)
+    place = np.full(len(terms), -1, np.int16)
     place[often] = np.arange(len(often))
-    common = np.zeros((len(often), len(found)), np.float32)
     dense = place[term] >= 0
+    common = np.zeros((len(often), len(ids)), np.float32)
     common[place[term[dense]], example[dense]] = weight[dense]
-    term, example, weight = term[~dense], example[~dense], weight[~dense]
-    first = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
-    order = np.argsort(term, kind="stable")
-    return ExampleIndex(terms, worth, ids, toxic, place, common, first, example[order], weight[order], prior, silent)
+    first = np.concatenate([[0], np.cumsum(np.bincount(term[~dense], minlength=len(terms)))])
+    example = example[~dense].astype(np.min_scalar_type(len(ids)))
+    return ExampleIndex(terms, worth, ids, toxic, place, common, first, example, weight[~dense], prior, silent)
 
 
 def nearest_of_each(index: ExampleIndex, found: list, k: int = NEAREST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -97,44 +96,42 @@ def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int =
     return next(nearest_of_each(index, [(term, weight)], k))
 
 
-def learn(ids: np.ndarray, toxic: np.ndarray, code: np.ndarray, count: np.ndarray, sizes: np.ndarray) -> ExampleIndex:
-    """The index of examples whose distinct words (``sizes`` of them each) and their counts lie back to back."""
-    terms, term = np.unique(code, return_inverse=True)
-    term = term.astype(np.int32)  # here and below: the driver holds all examples' words at once
+def learn(ids: np.ndarray, toxic: np.ndarray, rows: np.ndarray, code: np.ndarray, example: np.ndarray, count: np.ndarray) -> ExampleIndex:
+    """The index of examples (``rows`` labelled rows each) from their words' codes in order, the example's position and the count."""
     prior = float(toxic.mean()) if len(toxic) else 0.0
-    n = np.bincount(term, minlength=len(terms))
-    bad = np.bincount(term, np.repeat(toxic.astype(np.float32), sizes), len(terms))
-    part = lambda seen, rate: seen * np.log(np.maximum(seen, 1) / n / max(rate, 1e-9))
+    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
+    terms, n = code[first], np.diff(first, append=len(code))
+    bad = np.add.reduceat(toxic[example], first) if len(code) else np.zeros(0)
+    part = lambda seen, rate: seen * np.log(np.where(seen > 0, seen, 1) / n / max(rate, 1e-9))
     evidence = np.where(bad > prior * n, 2 * (part(bad, prior) + part(n - bad, 1 - prior)), 0.0)
-    worth = (np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + evidence / EVIDENCE)
+    worth = ((np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + evidence / EVIDENCE)).astype(np.float32)
+    term = np.repeat(np.arange(len(terms), dtype=np.int32), n)
     weight = np.log(count, dtype=np.float32)
     weight += 1
-    weight *= worth.astype(np.float32)[term]
-    ends = np.cumsum(sizes)
-    for a, b in zip(ends - sizes, ends):
-        weight[a:b] /= np.sqrt((weight[a:b] ** 2).sum())
-    order = np.argsort(ids, kind="stable")
-    found = [(term[a:b], weight[a:b]) for a, b in zip((ends - sizes)[order], ends[order])]
-    silent = toxic[sizes == 0]
-    return build_index(terms, worth, ids[order], toxic[order], found, prior, float(silent.sum() / (len(silent) + 1)))
+    weight *= worth[term]
+    weight /= np.sqrt(np.bincount(example, weight * weight, len(ids))).astype(np.float32)[example]
+    silent = np.bincount(example, minlength=len(ids)) == 0
+    return build_index(terms, worth, ids, toxic, term, example, weight, prior, float((toxic * rows)[silent].sum() / (rows[silent].sum() + 1)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text") -> ExampleIndex:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text", example_bytes: int = EXAMPLE_BYTES) -> ExampleIndex:
     """Learn from ``labels`` (the id column and ``toxic``, 0 or 1) and the texts of ``docs``.
 
-    About ``examples`` labelled texts are read, chosen by a hash of the id, so that what is broadcast and
-    collected has that bound; all of their words are indexed. Copies of a text count once.
+    About ``examples`` labelled texts are read, or as many as have ``example_bytes`` together, chosen by a hash of the id;
+    all of their words are indexed. Equal texts are one example, as toxic as the share of their labels that are.
     Null labels and labels without a document teach nothing."""
     labels = labels.where("toxic IS NOT NULL").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
-    share = min(1.0, examples / max(1, labels.count()))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows, size = texts.select("id", F.octet_length("text").alias("size")).join(labels, "id").agg(F.count(F.lit(1)), F.sum("size")).first()
+    share = min(1.0, examples / max(1, rows), example_bytes / max(1, size or 0))
     sample = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003.0 < share)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    # copies of one toxic text would make all of its words look telling
-    labelled = texts.join(F.broadcast(sample), "id").withColumn("copy", F.sha2("text", 256)).dropDuplicates(["copy"]).drop("copy")
+    labelled = texts.join(F.broadcast(sample), "id").groupBy(F.sha2("text", 256).alias("digest")).agg(
+        F.min("id").alias("id"), F.avg("toxic").alias("toxic"), F.count(F.lit(1)).alias("rows"), F.first("text").alias("text")
+    )
 
     def cut(batches):
         for batch in batches:
-            for a, b in slices(batch.column("text")):
+            for a, b in slices(batch.column("text"), SLICE):
                 part = batch.slice(a, b - a)
                 words = lower_words(part.column("text"), ALNUM)
                 order = np.lexsort((words.code, words.text))
@@ -142,15 +139,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, i
                 new = np.flatnonzero(np.concatenate([[True], (code[1:] != code[:-1]) | (text[1:] != text[:-1])])[: len(code)])
                 bounds = pa.array(np.searchsorted(text[new], np.arange(len(part) + 1)), pa.int32())
                 lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (code[new].view(np.int64), np.diff(new, append=len(code)).astype(np.int32))]
-                yield pa.record_batch([part.column("id"), part.column("toxic"), *lists], ["id", "toxic", "code", "count"])
-
-    rows = labelled.select(F.col("id").cast("long"), "toxic", "text").mapInArrow(cut, "id long, toxic int, code array<long>, count array<int>").toArrow()
-    ids, toxic = rows.column("id").to_numpy(), rows.column("toxic").to_numpy().astype(float)
-    sizes = pc.list_value_length(rows.column("code")).to_numpy().astype(np.int64)
-    code, count = (np.concatenate([np.zeros(0, kind), *(x.flatten().to_numpy() for x in rows.column(c).chunks)], dtype=kind) for c, kind in (("code", np.int64), ("count", np.int32)))
-    del rows
+                yield pa.record_batch([*(part.column(c) for c in ("id", "toxic", "rows")), *lists], ["id", "toxic", "rows", "code", "count"])
+
+    words = stored(labelled.select("id", "toxic", "rows", "text").mapInArrow(cut, "id long, toxic double, rows long, code array<long>, count array<int>"), "example-words")
+    known = words.select("id", "toxic", "rows").orderBy("id").toArrow()
+    ids, toxic, rows = (known.column(c).to_numpy() for c in known.column_names)
+    # Spark sorts the postings, which are most of the index, so that they are only copied here.
+    postings = words.select("id", F.inline(F.arrays_zip("code", "count"))).orderBy("code", "id").toArrow()
+    example = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(ids, x.to_numpy()).astype(np.int32) for x in postings.column("id").chunks)])
+    code, count = postings.column("code").to_numpy(), postings.column("count").to_numpy()
+    del postings
+    index = learn(ids, toxic, rows, code, example, count)
+    del code, count, example
     pa.default_memory_pool().release_unused()
-    return learn(ids, toxic, code.view(np.uint64), count, sizes)
+    return index
 
 
 def judge(index: ExampleIndex, near: np.ndarray, cosine: np.ndarray) -> float:
@@ -163,11 +165,12 @@ def toxicity(text: Column, index: ExampleIndex) -> Column:
     """A struct of ``score`` (0 to 1) and ``neighbours``, the examples that decided it with their cosines.
 
     Texts that share no word with an example, among them empty and null ones, get the share of
-    toxic texts among examples without words, counting one harmless one more."""
+    toxic labels among examples without words, counting one harmless one more."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(index)  # tasks read it once, not with the code
 
     def score(texts: pa.Array) -> pa.Array:
-        found = []
-        for a, b in slices(texts):
+        index, found = shared.value, []
+        for a, b in slices(texts, SLICE):
             for near, cosine in nearest_of_each(index, vectors(texts.slice(a, b - a), index.terms, index.worth)):
                 neighbours = [{"id": i, "similarity": c} for i, c in zip(index.ids[near].tolist(), cosine.tolist())]
                 found.append({"score": judge(index, near, cosine) if len(near) else index.silent, "neighbours": neighbours})

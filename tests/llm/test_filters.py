@@ -42,14 +42,18 @@ def test_without_languages_all_is_unknown(make_docs):
     assert make_docs(ODD).select(language_id.language_of(F.col("text"), model)["lang_pred"].alias("p")).distinct().collect() == [("und",)]
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("common", [5, 256])
+def test_nearest_examples_are_exact(monkeypatch, common):
     draw = np.random.default_rng(3)
     found = []
     for _ in range(500):
         terms = np.sort(draw.choice(40, draw.integers(1, 6), replace=False))
         weights = draw.random(len(terms)) + 0.1
         found.append((terms, weights / np.linalg.norm(weights)))
-    index = toxicity.build_index(np.arange(40, dtype=np.uint64), np.ones(40), np.arange(500), np.ones(500), found, 0.1, 0.1)
+    term, example, weight = (np.concatenate(x) for x in ([t for t, _ in found], [np.full(len(t), i) for i, (t, _) in enumerate(found)], [w for _, w in found]))
+    order = np.argsort(term, kind="stable")
+    monkeypatch.setattr(toxicity, "COMMON", common)
+    index = toxicity.build_index(np.arange(40), np.ones(40), np.arange(500), np.ones(500), term[order], example[order], weight[order], 0.1, 0.1)
     dense = np.zeros((500, 40))
     for i, (terms, weights) in enumerate(found):
         dense[i, terms] = weights
@@ -90,6 +94,17 @@ def test_copy_of_a_toxic_example_without_telling_words(spark, make_docs):
     assert all(p["neighbours"][0]["id"] == i and p["neighbours"][0]["similarity"] > 0.999 for i, p in got.items())
 
 
+@pytest.mark.parametrize("toxic", [1, 19])
+def test_conflicting_labels_of_equal_texts_are_averaged(spark, make_docs, toxic):
+    rows = [(i, [None, "", " .\n"][i % 3]) for i in range(20)] + [(100 + i, "Same words here") for i in range(4)] + [(i, prose(ENGLISH, 30, i)) for i in range(200, 260)]
+    labels = [(i, int(i < toxic)) for i in range(20)] + [(100, 1), (101, 0), (102, 0), (103, 1)] + [(i, 0) for i in range(200, 260)]
+    for shuffled in (labels, labels[::-1]):
+        index = toxicity.fit_toxicity(make_docs(rows if shuffled is labels else rows[::-1]), spark.createDataFrame(shuffled, "doc_id long, toxic int"))
+        got = {r[0]: r[1] for r in make_docs(rows).select("doc_id", toxicity.toxicity(F.col("text"), index)["score"]).collect()}
+        assert {got[i] for i in range(20)} == {toxic / 21}
+        assert got[100] == pytest.approx(0.5, abs=0.01)
+
+
 @pytest.mark.parametrize(
     ("expression", "families", "permissive"),
     [("MIT", {"mit"}, True), ("MIT AND GPL-3.0", {"mit", "gpl"}, False), ("(GPL-2.0 WITH x) OR Apache-2.0 see file", {"gpl", "apache"}, True), ("", set(), False), ("OR )", set(), False), ("(MIT and", {"mit"}, True)],
