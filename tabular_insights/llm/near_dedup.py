@@ -207,8 +207,15 @@ def near_duplicates(docs: DataFrame, length: int = SHINGLE, percent: int = PERCE
 
 
 def drop_near_duplicates(docs: DataFrame, length: int = SHINGLE, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each component; columns unchanged. Of rows with a null id and the same text, one is left at most."""
-    dropped = _components(docs, length, percent, id_col, text_col).where("id <> component_id").select("id")
-    rows = docs.where(F.col(id_col).isNotNull()).unionByName(docs.where(F.col(id_col).isNull()).dropDuplicates([text_col]))
-    keyed = rows.select(F.struct("*").alias("row"), _key(id_col, text_col).alias("id"))
-    return keyed.join(dropped, "id", "left_anti").select("row.*")
+    """``docs`` with one row of each component; columns unchanged.
+
+    An id that different texts share says nothing about a row, so such rows are treated like ones with a null id: of those
+    with the same text, one is left at most, and none if a row with an id of its own is in their component."""
+    content = F.xxhash64(text_col)
+    shared = docs.groupBy(F.col(id_col).alias("id")).agg((F.min(content) < F.max(content)).alias("shared")).where("shared AND id IS NOT NULL")
+    named = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    if not shared.isEmpty():
+        named = named.join(shared, "id", "left").select("row", F.when(F.col("shared").isNull(), F.col("id")).alias("id"), "text")
+    dropped = _components(named, length, percent, "id", "text").where("id <> component_id").select("id")
+    rows = named.where("id IS NOT NULL").unionByName(named.where("id IS NULL").dropDuplicates(["text"]))
+    return rows.select("row", _key("id", "text").alias("id")).join(dropped, "id", "left_anti").select("row.*")

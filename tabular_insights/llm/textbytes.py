@@ -4,6 +4,7 @@ Separators are ASCII throughout, so cutting bytes gives the same words as cuttin
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: Longer words get a cryptographic hash, as sums modulo 2^64 agree for some long words that differ.
+LONG_WORD = 256
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
@@ -91,6 +94,8 @@ def cut_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) ->
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers_of(_STEP, n), out=sums[1:])
     code = mix((sums[end] - sums[start]) * _powers_of(_STEP_INVERSE, n + 1)[start])
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        code[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]].tobytes(), digest_size=8).digest())
     return Words(start, end, np.searchsorted(offsets, start, "right") - 1, code)
 
 

@@ -6,7 +6,7 @@ inverted index, whose commonest words are kept as a matrix, since nearly every e
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,8 @@ NEAREST = 15
 #: Examples this near to a text (1 - cosine) count as copies of it, which outvote its other neighbours.
 SAME = 0.01
 SLICE = 1 << 20
+#: In how many portions the words of the examples reach the driver.
+PORTIONS = 8
 SCORE_TYPE = "struct<score: double, neighbours: array<struct<id: bigint, similarity: double>>>"
 
 
@@ -60,17 +62,17 @@ def vectors(texts: pa.Array, terms: np.ndarray, worth: np.ndarray) -> list[tuple
     return [(term[a:b], weight[a:b] / np.sqrt((weight[a:b] ** 2).sum()) if b > a else weight[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
-def build_index(terms: np.ndarray, worth: np.ndarray, ids: np.ndarray, toxic: np.ndarray, term: np.ndarray, example: np.ndarray, weight: np.ndarray, prior: float, silent: float) -> ExampleIndex:
-    """Index the examples by postings: positions of a term and of an example, and the weight, sorted by term."""
-    often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:COMMON]
+def build_index(terms: np.ndarray, worth: np.ndarray, ids: np.ndarray, toxic: np.ndarray, n: np.ndarray, example: np.ndarray, weight: np.ndarray, prior: float, silent: float) -> ExampleIndex:
+    """Index the examples by postings (the position of an example, its weight), ``n`` for each term in turn."""
+    often = np.argsort(-n, kind="stable")[:COMMON]
     place = np.full(len(terms), -1, np.int16)
     place[often] = np.arange(len(often))
-    dense = place[term] >= 0
-    common = np.zeros((len(often), len(ids)), np.float32)
-    common[place[term[dense]], example[dense]] = weight[dense]
-    first = np.concatenate([[0], np.cumsum(np.bincount(term[~dense], minlength=len(terms)))])
-    example = example[~dense].astype(np.min_scalar_type(len(ids)))
-    return ExampleIndex(terms, worth, ids, toxic, place, common, first, example, weight[~dense], prior, silent)
+    common, rare, ends = np.zeros((len(often), len(ids)), np.float32), np.ones(len(example), bool), np.cumsum(n)
+    for row, a, b in zip(common, (ends - n)[often], ends[often]):
+        row[example[a:b]] = weight[a:b]
+        rare[a:b] = False
+    first = np.concatenate([[0], np.cumsum(np.where(place < 0, n, 0))])
+    return ExampleIndex(terms, worth, ids, toxic, place, common, first, example[rare], weight[rare], prior, silent)
 
 
 def nearest_of_each(index: ExampleIndex, found: list, k: int = NEAREST) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -96,22 +98,28 @@ def nearest(index: ExampleIndex, term: np.ndarray, weight: np.ndarray, k: int =
     return next(nearest_of_each(index, [(term, weight)], k))
 
 
-def learn(ids: np.ndarray, toxic: np.ndarray, rows: np.ndarray, code: np.ndarray, example: np.ndarray, count: np.ndarray) -> ExampleIndex:
-    """The index of examples (``rows`` labelled rows each) from their words' codes in order, the example's position and the count."""
+def learn(ids: np.ndarray, toxic: np.ndarray, rows: np.ndarray, postings: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ExampleIndex:
+    """The index of examples (``rows`` labelled rows each) from portions of ``postings``: codes of words in order, the example's position and the count.
+
+    All postings of a word lie in one portion; only weights and positions are kept of each."""
     prior = float(toxic.mean()) if len(toxic) else 0.0
-    first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
-    terms, n = code[first], np.diff(first, append=len(code))
-    bad = np.add.reduceat(toxic[example], first) if len(code) else np.zeros(0)
-    part = lambda seen, rate: seen * np.log(np.where(seen > 0, seen, 1) / n / max(rate, 1e-9))
-    evidence = np.where(bad > prior * n, 2 * (part(bad, prior) + part(n - bad, 1 - prior)), 0.0)
-    worth = ((np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + evidence / EVIDENCE)).astype(np.float32)
-    term = np.repeat(np.arange(len(terms), dtype=np.int32), n)
-    weight = np.log(count, dtype=np.float32)
-    weight += 1
-    weight *= worth[term]
-    weight /= np.sqrt(np.bincount(example, weight * weight, len(ids))).astype(np.float32)[example]
-    silent = np.bincount(example, minlength=len(ids)) == 0
-    return build_index(terms, worth, ids, toxic, term, example, weight, prior, float((toxic * rows)[silent].sum() / (rows[silent].sum() + 1)))
+    part = lambda seen, of, rate: seen * np.log(np.where(seen > 0, seen, 1) / of / max(rate, 1e-9))
+    length = np.zeros(len(ids))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.int64), np.zeros(0, np.min_scalar_type(len(ids))), np.zeros(0, np.float32))]
+    for code, example, count in postings:
+        first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])[: len(code)])
+        n = np.diff(first, append=len(code))
+        bad = np.add.reduceat(toxic[example], first) if len(code) else np.zeros(0)
+        evidence = np.where(bad > prior * n, 2 * (part(bad, n, prior) + part(n - bad, n, 1 - prior)), 0.0)
+        worth = ((np.log((1 + len(ids)) / (1 + n)) + 1) * (1 + evidence / EVIDENCE)).astype(np.float32)
+        weight = (1 + np.log(count, dtype=np.float32)) * np.repeat(worth, n)
+        length += np.bincount(example, weight * weight, len(ids))
+        found.append((code[first], worth, n, example.astype(found[0][3].dtype), weight))
+    terms, worth, n, example, weight = map(np.concatenate, zip(*found))
+    del found
+    silent = length == 0
+    weight *= (1 / np.sqrt(np.where(silent, 1, length))).astype(np.float32)[example]
+    return build_index(terms, worth, ids, toxic, n, example, weight, prior, float((toxic * rows)[silent].sum() / (rows[silent].sum() + 1)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, id_col: str = "doc_id", text_col: str = "text", example_bytes: int = EXAMPLE_BYTES) -> ExampleIndex:
@@ -144,15 +152,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES, i
     words = stored(labelled.select("id", "toxic", "rows", "text").mapInArrow(cut, "id long, toxic double, rows long, code array<long>, count array<int>"), "example-words")
     known = words.select("id", "toxic", "rows").orderBy("id").toArrow()
     ids, toxic, rows = (known.column(c).to_numpy() for c in known.column_names)
-    # Spark sorts the postings, which are most of the index, so that they are only copied here.
-    postings = words.select("id", F.inline(F.arrays_zip("code", "count"))).orderBy("code", "id").toArrow()
-    example = np.concatenate([np.zeros(0, np.int32), *(np.searchsorted(ids, x.to_numpy()).astype(np.int32) for x in postings.column("id").chunks)])
-    code, count = postings.column("code").to_numpy(), postings.column("count").to_numpy()
-    del postings
-    index = learn(ids, toxic, rows, code, example, count)
-    del code, count, example
-    pa.default_memory_pool().release_unused()
-    return index
+
+    def postings() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Most of the index; Spark sorts it, and it comes in portions so that only what is kept of it adds up here."""
+        each = words.select("id", F.inline(F.arrays_zip("code", "count")))
+        for portion in range(-PORTIONS // 2, PORTIONS // 2):
+            some = each.where(F.floor(F.col("code") / (2.0**64 / PORTIONS)) == portion).orderBy("code", "id").toArrow()
+            yield some.column("code").to_numpy(), np.searchsorted(ids, some.column("id").to_numpy()), some.column("count").to_numpy()
+            pa.default_memory_pool().release_unused()
+
+    return learn(ids, toxic, rows, postings())
 
 
 def judge(index: ExampleIndex, near: np.ndarray, cosine: np.ndarray) -> float:

@@ -161,3 +161,25 @@ def test_ids_decode_to_the_text(make_docs):
     tokens = make_docs([*ODD, (7, "été 🙂")]).select("text", byte_bpe.encode_checked(F.col("text"), ranks).alias("t"))
     for r in tokens.select("text", "t.round_trip", byte_bpe.decode_ids(F.col("t.token_ids"), ranks).alias("back")).collect():
         assert r.round_trip and bytes(r.back).decode() == (r.text or "")
+
+
+def test_near_duplicates_of_a_shared_id_lose_no_unique_text(make_docs):
+    near = prose(100, 1).split()
+    rows = [(1, " ".join(near)), (5, " ".join([*near, "more"])), (5, prose(60, 2)), (7, "d"), (7, "d"), (None, " ".join(["less", *near])), (8, None), (8, "")]
+    left = near_dedup.drop_near_duplicates(make_docs(rows))
+    assert left.columns == make_docs([]).columns
+    assert sorted((str(r.doc_id), r.text or "") for r in left.collect()) == sorted((str(i), rows[k][1] or "") for k, i in ((0, 1), (2, 5), (3, 7), (4, 7), (6, 8), (7, 8)))
+
+
+def long_words(n=1024):
+    """Two words of a and b whose sums modulo a power of two agree for any odd base."""
+    word = "".join("ab"[i.bit_count() & 1] for i in range(n))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
+def test_long_words_stay_apart(spark, make_docs):
+    one, other = long_words()
+    docs = make_docs([(1, one), (2, other), (3, one.upper())])
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 1}
+    items = spark.createDataFrame([("i", one)], "item_id string, text string")
+    assert {r.doc_id: r.contaminated for r in decontamination.contamination(docs, items).collect()} == {1: True, 2: False, 3: True}

@@ -53,7 +53,7 @@ def test_nearest_examples_are_exact(monkeypatch, common):
     term, example, weight = (np.concatenate(x) for x in ([t for t, _ in found], [np.full(len(t), i) for i, (t, _) in enumerate(found)], [w for _, w in found]))
     order = np.argsort(term, kind="stable")
     monkeypatch.setattr(toxicity, "COMMON", common)
-    index = toxicity.build_index(np.arange(40), np.ones(40), np.arange(500), np.ones(500), term[order], example[order], weight[order], 0.1, 0.1)
+    index = toxicity.build_index(np.arange(40), np.ones(40), np.arange(500), np.ones(500), np.bincount(term, minlength=40), example[order], weight[order], 0.1, 0.1)
     dense = np.zeros((500, 40))
     for i, (terms, weights) in enumerate(found):
         dense[i, terms] = weights
