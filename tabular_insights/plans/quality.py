@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.operators.features import category_dictionary
-from tabular_insights.plans.passengers import PASSENGER_COLUMNS, labelled, unlabelled
+from tabular_insights.operators.fills import fill_errors
+from tabular_insights.plans.passengers import ID, PASSENGER_COLUMNS, labelled, unlabelled
 
 EXPECTED_SEX = ["male", "female"]
 EXPECTED_CLASS = [1, 2, 3]
@@ -85,3 +86,8 @@ def train_score_stat_drift(spark: SparkSession, folder: str) -> DataFrame:
     both = train.join(score, "statistic", "full")
     same = F.coalesce(F.col("train_value") == F.col("score_value"), F.lit(False))
     return both.select("statistic", "train_value", "score_value", same.alias("same"))
+
+
+def age_fill_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """How far off missing ages would be if filled by the overall mean, as the jobs do, or by the mean or median of class and Sex."""
+    return fill_errors(labelled(spark, folder), "Age", ["Pclass", "Sex"], ID)

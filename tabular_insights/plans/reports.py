@@ -8,7 +8,7 @@ Every function takes a Spark session and the folder holding the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.bands import ten_year_band
@@ -171,14 +171,16 @@ def survival_by_sex(spark: SparkSession, folder: str) -> DataFrame:
 TITLES = ["Mr", "Mrs", "Miss", "Master"]
 
 
+def title(name: str) -> Column:
+    """The honorific in a name, which reads ``Surname, Title. Given names``: one of ``TITLES`` in any case, or ``Other``."""
+    honorific = F.lower(trim_space(F.regexp_extract(name, r"(?s)^[^,]*,([^.]*)\.", 1)))
+    return F.coalesce(*[F.when(honorific == t.lower(), t) for t in TITLES], F.lit("Other"))
+
+
 def survival_by_title(spark: SparkSession, folder: str) -> DataFrame:
-    """Survival rate and head count per honorific in the name, which reads
-    ``Surname, Title. Given names``: one of ``TITLES`` in any case, or ``Other``."""
-    honorific = F.lower(trim_space(F.regexp_extract("Name", r"(?s)^[^,]*,([^.]*)\.", 1)))
-    title = F.coalesce(*[F.when(honorific == t.lower(), t) for t in TITLES], F.lit("Other"))
-    return segment(
-        report_input(labelled(spark, folder)).withColumn("Title", title), ["Title"], measures("SurvivalRate", "TotalPassengers")
-    )
+    """Survival rate and head count per honorific in the name."""
+    titled = report_input(labelled(spark, folder)).withColumn("Title", title("Name"))
+    return segment(titled, ["Title"], measures("SurvivalRate", "TotalPassengers"))
 
 
 def survival_by_port(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabular_insights.functions.numeric import parse_decimal
+from tabular_insights.operators.bootstrap import compare_f1
 from tabular_insights.operators.evaluation import (
     attach_labels,
     classification_metrics,
@@ -152,6 +153,16 @@ def prediction_rate_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return per_run.select(RUN, "n_predictions", "survivor_share", share.alias("baseline_share"), "baseline_share_same")
 
 
+def run_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each run predicts better or worse than the baseline run on the passengers of both, or whether chance explains it."""
+    known = lambda text: F.max(parse_decimal(text))
+    labels = outcomes(spark, folder).groupBy(ID).agg(known(LABEL).alias("label")).where("label IS NOT NULL")
+    predicted = submissions(spark, folder).groupBy(RUN, ID).agg(known(PREDICTION).alias("prediction")).where("prediction IS NOT NULL")
+    baseline = predicted.where(F.col(RUN) == BASELINE_RUN).select(ID, F.col("prediction").alias("baseline"))
+    pairs = predicted.where(F.col(RUN) != BASELINE_RUN).join(baseline.join(labels, ID), ID)
+    return compare_f1(pairs.groupBy(RUN, "label", "prediction", "baseline").agg(F.count(F.lit(1)).alias("n")), RUN)
+
+
 def run_errors_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """For which classes and Sex values each run's predictions fail, and in which
     direction. Counts of equal rows are multiplied instead of pairing the rows."""

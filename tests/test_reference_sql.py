@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tabular_insights.plans import lifecycle, modelling, parties, profiling, quality, reports, scoring_runs
+from tabular_insights.plans import lifecycle, modelling, parties, profiling, quality, reentry, reports, scoring_runs
 from tabular_insights.plans.reference_sql import reference_queries, reference_sql
 
 from compare import assert_matches
@@ -43,6 +43,8 @@ QUERIES = {
     "survival_by_title": reports.survival_by_title,
     "prediction_rate_by_run": scoring_runs.prediction_rate_by_run,
     "run_errors_by_segment": scoring_runs.run_errors_by_segment,
+    "age_fill_comparison": quality.age_fill_comparison,
+    "reentered_passengers": reentry.reentered_passengers,
     "survival_cube": reports.survival_cube,
     "dedupe_passengers": quality.dedupe_passengers,
     "passenger_validation": quality.passenger_validation,
