@@ -155,9 +155,43 @@ def test_secrets_are_told_from_hashes(spark, make_docs):
         ("db_password: hunter22", "hunter22"), ("client_secret = abc123xyz", "abc123xyz"), ("secret_key = abc123xyz", "abc123xyz"),
         ('{"password": "hunter22"}', "hunter22"), ("clientSecret='abc123xyz'", "abc123xyz"), ("password => 'hunter22'", "hunter22"),
         ('"{\\"api_key\\": \\"hunter22\\"}"', "hunter22\\"), ("configuration/settings/DB_PASSWORD_MAIN      = hunter22", "hunter22"),
+        ("postgres://admin:hunter22xyz@host", "hunter22xyz"), ("Authorization: Bearer abcdef123456", "abcdef123456"),
         ("password=hunter22", "hunter22"), ("token = \"0123456789abcdef0123456789abcdef\"", "0123456789abcdef0123456789abcdef"),
     ],
 )
 def test_values_assigned_to_credential_names(make_docs, text, value):
     found = secrets.candidates(make_docs([(1, f"set {text} here"), (2, "passwords are long: no value"), (3, "token_" * 50_000)])).where("doc_id < 3").collect()
     assert [(r.doc_id, r.value, r.before) for r in found if r.found != r.value] == [(1, value, found[0].before)]
+
+
+def test_private_key_blocks_are_candidates(make_docs):
+    # a header without a key, made up for the test
+    found = secrets.candidates(make_docs([(1, "x -----BEGIN RSA PRIVATE KEY-----\nMIIB\n"), (2, "-----BEGIN PUBLIC KEY-----")])).collect()
+    assert [(r.doc_id, r.value) for r in found] == [(1, "-----BEGIN RSA PRIVATE KEY-----")]
+
+
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([False] * 3, 0.0), ([True] * 3, 1.0)])
+def test_findings_of_one_kind_or_none(spark, make_docs, labels, score):
+    rows = [(f"token={i}23456789 a", None, f"{i}23456789", label) for i, label in enumerate(labels)]
+    model = secrets.fit_secrets(spark.createDataFrame(rows, "text string, path string, value string, secret boolean"))
+    got = secrets.scan_secrets(make_docs([(1, "password=hunter22"), (2, None)]), model).collect()
+    assert [(r.doc_id, r.score, r.secret) for r in got] == [(1, score, score >= 0.5)]
+
+
+def test_held_out_findings(spark, make_docs):
+    draw = random.Random(9)
+    code = lambda n, of="0123456789abcdefXYZ": "".join(draw.choice(of) for _ in range(n))
+    kinds = [  # credentials and harmless strings made up for the test
+        (True, lambda: ("password=", code(12))), (True, lambda: ("token: ", code(40))), (True, lambda: ("db://app:", code(10))), (True, lambda: ("Bearer ", code(20))),
+        (False, lambda: ("commit ", code(40, "0123456789abcdef"))), (False, lambda: ("sha256 ", code(64, "0123456789abcdef"))), (False, lambda: ("password=", draw.choice(["required", "changeme", "undefined"]))),
+    ]
+    rows = []
+    for i in range(700):
+        secret, make = kinds[i % len(kinds)]
+        name, value = make()
+        rows.append((f"{prose(ENGLISH, 6, i)} {name}{value}{'@host' if '//' in name else ''} {prose(ENGLISH, 6, -i)}", None, value, secret))
+    model = secrets.fit_secrets(spark.createDataFrame(rows[:500], "text string, path string, value string, secret boolean"))
+    flagged = {r.doc_id for r in secrets.scan_secrets(make_docs([(i, rows[i][0]) for i in range(500, 700)]), model).collect() if r.secret}
+    wanted = {i for i in range(500, 700) if rows[i][3]}
+    right = len(flagged & wanted)
+    assert right / len(flagged) > 0.95 and right / len(wanted) > 0.95
