@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabular_insights.plans import lifecycle, manifests, model_checks
+from tabular_insights.plans import lifecycle, manifests, model_checks, modelling
 from tabular_insights.plans.passengers import FEATURES
 from tabular_insights.sources.snapshots import SnapshotTable
 
@@ -54,6 +54,54 @@ def test_holdout_calibration(spark, folder, passengers):
         assert row["observed_survival"] == pytest.approx(group["Survived"].mean(), rel=1e-2)
 
 
+def metrics(label, prediction):
+    """Accuracy and support-weighted precision, recall and F1 of equally long arrays."""
+    found = np.zeros(4)
+    for c in np.unique(label):
+        n, p, both = (label == c).sum(), (prediction == c).sum(), ((label == c) & (prediction == c)).sum()
+        found += np.array([both, n * both / max(p, 1), both, n * 2 * both / (n + p)]) / len(label)
+    return found
+
+
+def numpy_scores(train, rows):
+    """Ids and predictions of prepared ``rows`` by a model fitted on ``train``."""
+    prepared = preprocess_pandas(train)
+    beta = newton_logistic(prepared[FEATURES].to_numpy(float), prepared["Survived"].to_numpy(float))
+    return pd.DataFrame({"PassengerId": rows["PassengerId"], "prediction": (probabilities(beta, rows, FEATURES) > 0.5).astype(float)})
+
+
+def test_holdout_evaluation(spark, folder, passengers):
+    held_out = passengers["PassengerId"] % 3 == 0
+    guess = numpy_scores(passengers[~held_out], preprocess_pandas(passengers[held_out]))["prediction"]
+    label = passengers[held_out]["Survived"]
+    got = modelling.holdout_evaluation(spark, folder).first()
+    for name, (actual, predicted) in {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}.items():
+        assert abs(got[name] - ((label == actual) & (guess == predicted)).sum()) <= 2, name
+    assert got["accuracy"] == pytest.approx((label == guess).mean(), abs=1e-3)
+
+
+@pytest.mark.parametrize("query", [modelling.train_fit_metrics, modelling.score_and_evaluate])
+def test_metrics_of_a_fitted_model(spark, folder, passengers, query):
+    if query is modelling.train_fit_metrics:
+        rows, labels = passengers, passengers[["PassengerId", "Survived"]]
+    else:
+        rows, labels = (pd.read_parquet(os.path.join(folder, f"{name}.parquet")) for name in ("unlabelled_passengers", "outcomes"))
+    pairs = numpy_scores(passengers, preprocess_pandas(rows)).merge(labels.assign(label=pd.to_numeric(labels["Survived"], errors="coerce")), on="PassengerId").dropna(subset="label")
+    got = query(spark, folder).first()
+    assert got["n_pairs"] == len(pairs)
+    wanted = metrics(pairs["label"].to_numpy(float), pairs["prediction"].to_numpy())
+    assert [got[c] for c in ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")] == pytest.approx(wanted, abs=1e-3)
+
+
+def test_scores_with_training_statistics(spark, folder, passengers):
+    waiting = pd.read_parquet(os.path.join(folder, "unlabelled_passengers.parquet"))
+    wanted = numpy_scores(passengers, with_training_statistics(passengers, waiting)).drop_duplicates("PassengerId")
+    got = modelling.score_with_training_stats(spark, folder).toPandas()
+    assert len(got) == len(waiting)
+    both = got.drop_duplicates("PassengerId").merge(wanted, on="PassengerId")
+    assert len(both) == len(wanted) and (both["Survived_Prediction"] == both["prediction"]).mean() > 0.999
+
+
 @pytest.mark.parametrize("n_rows", [3, 10, 27])
 def test_groups_differ_by_at_most_one(spark, n_rows):
     got = spark.range(n_rows).select(model_checks.equal_groups(F.col("id"), n_rows, 10).alias("g")).toPandas()["g"]
