@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from tabular_insights.sources.scratch import reliable_checkpoint
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most, and on one that hangs on none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > 1 OR (ups = 1 AND least = 0)").isEmpty()
 
 
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (columns ``a``, ``b``).
 
     Each pass hangs the neighbours of every node on the smallest one among them, first the larger
-    neighbours, then the smaller ones, until nothing moves; the number of passes grows with the logarithm
+    neighbours, then the smaller ones, until only stars are left; the number of passes grows with the logarithm
     of the longest chain. A node's neighbours are never gathered: passes are minimum
     aggregations and joins, so a node of any degree is spread over tasks."""
     edges = reliable_checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
-    while (now := _fingerprint(edges)) != before:
-        before = now
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

@@ -101,9 +101,22 @@ def _common(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([len(a) + len(b) - len(np.union1d(a, b)) for a, b in zip(_unpack(left), _unpack(right))], pa.int64())
 
 
-def _outside(left: pa.Array, right: pa.Array) -> pa.Array:
-    """What the first set has and the second one lacks."""
-    return pa.array([np.setdiff1d(a, b, assume_unique=True).view(np.int64) for a, b in zip(_unpack(left), _unpack(right))], pa.list_(pa.int64()))
+def _apart_with(percent: int):
+    def apart(members: pa.Array, centres: pa.Array) -> pa.Array:
+        """How each packed set differs from its centre: what both have (a count), what it adds, and what it lacks.
+
+        What it lacks is left out for sets with too much outside their centre to match another one inside it."""
+        common, added, lacking = [], [], []
+        for own, centre in zip(_unpack(members), _unpack(centres)):
+            more = np.setdiff1d(own, centre, assume_unique=True)
+            common.append(len(own) - len(more))
+            added.append(more.view(np.int64))
+            inside = 100 * common[-1] >= percent * len(own)
+            lacking.append(np.setdiff1d(centre, own, assume_unique=True).view(np.int64) if inside else [])
+        arrays = [pa.array(common, pa.int64()), pa.array(added, pa.list_(pa.int64())), pa.array(lacking, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(arrays, ["common", "added", "lacking"])
+
+    return F.arrow_udf(apart, "struct<common: bigint, added: array<bigint>, lacking: array<bigint>>")
 
 
 def _with_sets(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -118,62 +131,58 @@ def _reaches(percent: int, common: str, sizes: str) -> Column:
     return F.expr(f"{100 + percent} * ({common}) >= {percent} * ({sizes})")
 
 
-def _rarest_outside(members: DataFrame) -> DataFrame:
-    """The shingles of each member that every partner must share one of.
+def _rarest(members: DataFrame) -> DataFrame:
+    """The differences from the centre of which every partner must share one.
 
-    If two texts share at least ``needed`` shingles outside their centre, then also one that isn't
-    among the ``needed`` - 1 commonest of either. So the commonest ones, which many texts have, are left out."""
-    outside = members.withColumn("shingle", F.explode("outside")).drop("outside")
-    counts = outside.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    place = F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.desc("texts"), "shingle"))
-    ranked = outside.join(counts, ["centre", "shingle"]).withColumn("place", place)
-    return ranked.where("place >= needed").select("centre", "shingle", "id", "component", "n", "common")
+    If two texts share at least ``needed`` additions (or gaps), then also one that isn't among the ``needed`` - 1
+    commonest of either. So the commonest ones, which many texts have, are left out, and with them all that only one component has."""
+    kept = ["centre", "id", "component", "n", "common"]
+    kinds = members.select(*kept, F.expr("stack(2, false, added, needed_added, true, lacking, needed_lacking) AS (gap, shingles, needed)"))
+    single = kinds.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    counts = single.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("texts"), (F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    place = F.row_number().over(Window.partitionBy("centre", "id", "gap").orderBy(F.desc("texts"), "shingle"))
+    ranked = single.join(counts, ["centre", "shingle"]).withColumn("place", place)
+    return ranked.where("place >= needed").select("centre", "shingle", "gap", "id", "component", "n", "common")
 
 
-def links(sketches: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect whatever candidates are similar enough, without comparing all of them.
+def linked_components(sketches: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``id`` and ``component`` of every sketch: what the links between similar candidates connect, found without comparing all pairs.
 
-    In each bucket only the centre (the text with the fullest buckets) is compared with every other
-    text. That leaves pairs of texts that a centre doesn't connect. Let two texts share ``in_x`` and ``in_y``
-    shingles with their centre: they have at most the lesser number in common there, so to be similar they
-    must share rarer shingles outside of it. A join on the rarest of these finds the few pairs that can
-    still reach the threshold, and they are compared too. So no link is lost, and a group of many near copies costs
-    rows in proportion to its size."""
+    In each bucket only the centre (the text with the fullest buckets) is compared with every
+    other text. That leaves similar texts of which one isn't similar to the centre. Being closer to each other than
+    to the centre, they either share shingles that it lacks, or lack some together that it has. A join on the rarest
+    of these differences finds the pairs that can still reach the threshold, and they are compared too. So no link is
+    lost. Texts that differ from the centre in one way, such as shortened copies, meet in buckets of their own; they
+    are one component by then and not joined with each other."""
     placed = sketches.select("id", "n", F.explode("bands").alias("bucket"))
     sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = reliable_checkpoint(placed.join(sizes, "bucket"))
     weight = crowded.groupBy("id").agg(F.sum("size").alias("weight"))
     centre = crowded.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("id"), "id", "n")).alias("centre"))
     stars = crowded.join(centre, "bucket").where("id <> centre.id").select(F.col("id").alias("a"), F.col("centre.id").alias("b"), F.col("n").alias("n_a"), F.col("centre.n").alias("n_b")).distinct()
-    compared = _with_sets(stars, texts, length)
-    compared = compared.select("a", "b", "n_a", "n_b", F.arrow_udf(_common, "long")("left", "right").alias("common"), F.arrow_udf(_outside, "array<long>")("left", "right").alias("outside"))
-    compared = reliable_checkpoint(compared)
-    linked = compared.where(_reaches(percent, "common", "n_a + n_b")).select("a", "b")
-
-    groups = connected(linked)
-    least = compared.groupBy("b").agg(F.min("n_a").alias("n_least"))
-    members = compared.join(groups, compared.a == groups.node, "left").join(least, "b").select(
-        F.col("b").alias("centre"), F.col("n_b").alias("n_centre"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"),
-        F.col("n_a").alias("n"), "common", "outside",
-        # shingles outside the centre that a partner must share at least, given how small it can be
-        F.expr(f"greatest(1, ceil({percent} * (n_a + greatest(n_least, n_a * {percent} / 100)) / {100 + percent}) - common)").alias("needed"),
+    compared = _with_sets(stars, texts, length).select("a", "b", "n_a", "n_b", _apart_with(percent)("left", "right").alias("apart"))
+    compared = reliable_checkpoint(compared.select("a", "b", "n_a", "n_b", "apart.*", _reaches(percent, "apart.common", "n_a + n_b").alias("linked")))
+
+    groups = connected(compared.where("linked").select("a", "b"))
+    # a centre whose texts are all linked to it has nothing left to find
+    open_centres = compared.groupBy("b").agg(F.min("n_a").alias("n_least"), F.every("linked").alias("closed")).where("NOT closed")
+    share = f"{percent} / {100 + percent}"
+    members = compared.join(open_centres, "b").join(groups, F.col("a") == F.col("node"), "left").select(
+        F.col("b").alias("centre"), F.col("a").alias("id"), F.coalesce("component", "a").alias("component"), F.col("n_a").alias("n"), "common", "added", "lacking",
+        # additions that a partner must share at least, given how small it can be
+        F.expr(f"greatest(1, ceil({percent} * (n_a + greatest(n_least, n_a * {percent} / 100)) / {100 + percent}) - common)").alias("needed_added"),
+        # gaps that it must share if it shares no addition; the partner of a text that is linked to the centre is not
+        F.expr(f"greatest(1, ceil(if(linked, n_b - common - {share} * (n_b - n_a), {share} * (n_a + n_b) - common) - 0.001))").alias("needed_lacking"),
     )
-    rare = _rarest_outside(members)
-    x, y = (rare.toDF(*(f"{c}_{s}" if c not in ("centre", "shingle") else c for c in rare.columns)) for s in "xy")
-    apart = F.expr("component_x <> component_y")
-    reach = _reaches(percent, "least(common_x, common_y) + least(n_x - common_x, n_y - common_y)", "n_x + n_y")
-    sharing = x.join(y, ["centre", "shingle"]).where("id_x < id_y").where(apart & reach)
-    x, y = (members.drop("outside").toDF(*(f"{c}_{s}" for c in members.drop("outside").columns)) for s in "xy")
-    # sharing nothing outside the centre is enough only for a text smaller than the centre
-    smaller = x.where("n_x < n_centre_x").where(_reaches(percent, "common_x", "n_x + common_x"))
-    nested = smaller.join(y, F.col("centre_x") == F.col("centre_y")).where(apart)
-    nested = nested.where(_reaches(percent, "least(common_x, common_y)", "n_x + n_y"))
-    left = sharing.select("id_x", "id_y").union(nested.select(F.least("id_x", "id_y"), F.greatest("id_x", "id_y"))).distinct().toDF("a", "b")
-    left = reliable_checkpoint(left)
-    sizes = sketches.select("id", "n")
-    more = _with_sets(left, texts, length).join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    more = more.withColumn("common", F.arrow_udf(_common, "long")("left", "right")).where(_reaches(percent, "common", "n_a + n_b"))
-    return linked.unionByName(more.select("a", "b"))
+    rare = _rarest(members)
+    x, y = (rare.toDF(*(f"{c}_{s}" if c not in ("centre", "shingle", "gap") else c for c in rare.columns)) for s in "xy")
+    reach = _reaches(percent, "least(common_x, common_y) + if(gap, 0, least(n_x - common_x, n_y - common_y))", "n_x + n_y")
+    pairs = x.join(y, ["centre", "shingle", "gap"]).where("id_x < id_y AND component_x <> component_y").where(reach)
+    ends = pairs.select(F.col("id_x").alias("a"), F.col("id_y").alias("b"), (F.col("n_x") + F.col("n_y")).alias("sizes"), F.col("component_x").alias("from"), F.col("component_y").alias("to"))
+    more = _with_sets(reliable_checkpoint(ends.distinct()), texts, length).withColumn("common", F.arrow_udf(_common, "long")("left", "right"))
+    joined = connected(more.where(_reaches(percent, "common", "sizes")).select(F.col("from").alias("a"), F.col("to").alias("b")))
+    named = sketches.join(groups, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("first"))
+    return named.join(joined, F.col("first") == F.col("node"), "left").select("id", F.coalesce("component", "first").alias("component"))
 
 
 def _key(id_col: str, text_col: str) -> Column:
@@ -188,8 +197,8 @@ def _components(docs: DataFrame, length: int, percent: int, id_col: str, text_co
     classes = reliable_checkpoint(sketches.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "bands")).alias("first")).select("digest", "first.*"))
     # rows without an id that have one text have one key, and one of them is enough to compare
     unnamed = texts.where("doc_id IS NULL").select("id", "text").dropDuplicates(["id"])
-    groups = connected(links(classes, texts.where("doc_id IS NOT NULL").select("id", "text").unionByName(unnamed), length, percent))
-    named = classes.join(groups, classes.id == groups.node, "left").select("digest", F.coalesce("component", "id").alias("component"))
+    groups = linked_components(classes, texts.where("doc_id IS NOT NULL").select("id", "text").unionByName(unnamed), length, percent)
+    named = classes.select("digest", "id").join(groups, "id").select("digest", "component")
     return sketches.join(named, "digest", "left").select("doc_id", "id", "n", F.coalesce("component", "id").alias("component_id"))
 
 

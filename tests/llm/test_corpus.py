@@ -36,6 +36,10 @@ def test_near_duplicates_match_brute_force(make_docs, length):
         for _ in range(draw.randint(0, 5)):
             words[draw.randrange(len(words))] = f"edit{draw.randrange(40)}"
         rows.append((i, " ".join(words)))
+    for i in range(300, 380):  # shortened copies: some match each other or a near copy, but not the whole text
+        words = base[draw.randint(0, 8) : draw.randint(50, 80)]
+        words[draw.randrange(len(words))] = f"edit{draw.randrange(40)}"
+        rows.append((i, " ".join(words)))
     rows += ODD
     sets = {}
     for i, text in rows:
