@@ -30,7 +30,7 @@ MORE_PHRASES = {
     "all rights reserved": "proprietary",
 }
 TAG = "spdx license identifier"
-#: Families of licence identifiers by their first letters.
+#: Families of licence identifiers by their names; a version may follow (``gplv3``, ``MIT-0``).
 FAMILIES = {"mit": "mit", "apache": "apache", "gpl": "gpl", "lgpl": "lgpl", "agpl": "agpl", "mpl": "mpl", "bsd": "bsd", "cc-by": "cc-by", "cc0": "public-domain", "unlicense": "public-domain"}
 #: Families whose terms let a text be reused with attribution at most.
 PERMISSIVE = {"mit", "apache", "bsd", "public-domain"}
@@ -38,6 +38,7 @@ PERMISSIVE = {"mit", "apache", "bsd", "public-domain"}
 _SEPARATORS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _TAGGED = re.compile(r"spdx[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+license[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+identifier[ \t]*:?([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_IDENTIFIER = re.compile(rf"({'|'.join(FAMILIES)})(?=$|[-+.0-9]|v[0-9])")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -76,7 +77,8 @@ def postfix(expression: str) -> list[str]:
 def family(identifier: str) -> str:
     """The family of a licence identifier; itself in lower case if none is known."""
     name = identifier.lower()
-    return next((FAMILIES[f] for f in sorted(FAMILIES, key=len, reverse=True) if name.startswith(f)), name)
+    known = _IDENTIFIER.match(name)
+    return FAMILIES[known[1]] if known else name
 
 
 def evaluate(expression: str) -> tuple[set[str], bool]:
@@ -117,8 +119,9 @@ def scan(text: str) -> dict:
     expressions = [m.group(1).strip() for m in _TAGGED.finditer(text)] if tagged else []
     read = [evaluate(e) for e in expressions]
     labels = base | more | set().union(*(names for names, _ in read))
-    # a tag settles the matter; a notice nearly does; several families leave it open which one holds
-    score = 0.0 if not labels else 1.0 if any(names for names, _ in read) else 0.5 + 0.4 / len(labels)
+    # a tag with a known licence settles the matter; a notice nearly does; several families leave it open which one holds
+    settled = any(names & set(FAMILIES.values()) for names, _ in read)
+    score = 0.0 if not labels else 1.0 if settled else 0.5 + 0.4 / len(labels)
     first, last = (min(starts), max(starts)) if starts else (None, None)
     return {
         "n_words": len(words), "n_base": len(starts),

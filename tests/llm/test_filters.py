@@ -1,6 +1,7 @@
 """Language, toxicity, licence, URL and secret operators on small rows (all texts made up for the tests)."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -121,6 +122,24 @@ def test_license_scan(make_docs):
     assert (got[1]["n_words"], got[1]["labels"], got[1]["first_word"], got[6]["n_words"]) == (0, "", None, 60_000)
 
 
+@pytest.mark.parametrize(("name", "family"), [("mitre", "mitre"), ("MIT-0", "mit"), ("GPLv3", "gpl"), ("LGPL-2.1+", "lgpl"), ("bsdiff", "bsdiff"), ("CC-BY-4.0", "cc-by")])
+def test_whole_identifiers_name_a_family(name, family):
+    found = licenses.scan(f"SPDX-License-Identifier: {name}")
+    assert found["labels"] == family and (found["score"] == 1) == (family != name.lower())
+
+
+def test_license_phrases_match_brute_force(make_docs):
+    draw, phrases = random.Random(4), {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    parts = ["mit", "MIT", "license", "License,", "apache", "general", "public", "-", "licenses", "\u00e9mit", "\n", "GENERAL/public"]
+    rows = [(i, " ".join(draw.choices(parts, k=draw.randint(0, 60)))) for i in range(150)]
+    for r in make_docs(rows).select("text", licenses.license_scan(F.col("text")).alias("found")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text))
+        places = [(k, label) for phrase, label in phrases.items() for k in range(len(words)) if words[k : k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want = (len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places})))
+        assert tuple(r.found)[:5] == want
+
+
 def test_url_rules_match_brute_force(spark):
     draw = random.Random(5)
     hosts = [".".join(draw.choice(["a", "b", "net", "org"]) for _ in range(draw.randint(1, 4))) for _ in range(200)]
