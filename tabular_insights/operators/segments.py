@@ -84,6 +84,15 @@ def _sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], centr
     return near.selectExpr(*terms)
 
 
+def _complete_sums(df: DataFrame, columns: list[str], pairs: list[tuple[str, str]], centres: dict[str, float]) -> DataFrame:
+    """What :func:`_sums` returns, for columns without nulls: every pair shares the count, and each column's own sums."""
+    near = df.select(*[(F.col(c).cast("double") - F.lit(float(centres.get(c) or 0))).alias(c) for c in columns])
+    product = lambda a, b: F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}")
+    sums = near.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in columns], *[product(a, b) for a, b in [(c, c) for c in columns] + pairs])
+    named = lambda a, b: {"n": "n", "x": a, "y": b, "xy": f"{a}*{b}", "xx": f"{a}*{a}", "yy": f"{b}*{b}"}
+    return sums.select(*[F.col(f"`{source}`").alias(f"{name}_{k}") for k, (a, b) in enumerate(pairs) for name, source in named(a, b).items()])
+
+
 def pearson(k: int) -> Column:
     """The coefficient of pair ``k`` from its sums ``n_k``, ``x_k``, ``y_k``, ``xy_k``, ``xx_k`` and ``yy_k``; null for a constant column."""
     n, x, y, xy, xx, yy = (F.col(f"{name}_{k}") for name in ("n", "x", "y", "xy", "xx", "yy"))
@@ -103,10 +112,12 @@ def correlations(df: DataFrame, target: str, columns: list[str], prefix: str | N
     return sums.select(*[pearson(k).alias(f"{prefix}{c}") for k, c in enumerate(columns)])
 
 
-def correlation_matrix(df: DataFrame, columns: list[str], centres: dict[str, float] | None = None) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: list[str], centres: dict[str, float] | None = None, complete: bool = False) -> DataFrame:
     """One row per unordered pair (a before b in ``columns``): column_a,
     column_b, pearson -- every pair from one aggregation of plain sums, over
-    the rows where both columns are known."""
+    the rows where both columns are known. ``complete`` says that no column has nulls or NaN,
+    which takes a quarter of the sums."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
     rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), pearson(k).alias("pearson")) for k, (a, b) in enumerate(pairs)]
-    return _sums(df, columns, pairs, centres or {}).select(F.inline(F.array(*rows)))
+    sums = _complete_sums if complete else _sums
+    return sums(df, columns, pairs, centres or {}).select(F.inline(F.array(*rows)))

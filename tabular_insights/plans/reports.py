@@ -157,7 +157,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair among the label and the model's numeric columns."""
     raw = labelled(spark, folder)
     fitted = fit_preprocessing(raw)
-    return pairwise_correlations(fitted.transform(raw), MATRIX_COLUMNS, fitted.fill_values)
+    return pairwise_correlations(fitted.transform(raw), MATRIX_COLUMNS, fitted.fill_values, complete=True)
 
 
 # Analyses 8 to 13

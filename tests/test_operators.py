@@ -3,6 +3,7 @@
 import math
 from itertools import takewhile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tabular_insights.operators.evaluation import (
 )
 from tabular_insights.operators.features import fit_category_index, fit_preprocessing
 from tabular_insights.operators.ranking import cumulative_sum, ordinal_positions
-from tabular_insights.operators.segments import correlations
+from tabular_insights.operators.segments import correlation_matrix, correlations
 
 
 def test_distribution_of_four_values(spark):
@@ -32,6 +33,14 @@ def test_distribution_of_one_value_and_nan(spark):
     assert row["StdDev"] is None and row["Skewness"] is None
 
 
+def test_complete_columns_correlate_like_any_others(spark):
+    rows = [(float(i % 7), float(i * i % 11) + 1e6, 3.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    want, got = ({(r.column_a, r.column_b): r.pearson for r in correlation_matrix(df, ["a", "b", "c"], {"b": 1e6}, complete).collect()} for complete in (False, True))
+    assert got["a", "b"] == pytest.approx(np.corrcoef([r[0] for r in rows], [r[1] for r in rows])[0, 1], abs=1e-12)
+    assert got == pytest.approx(want) and got["a", "c"] is None
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 3.0), (0.0, 3.0), (1.0, 3.0)], "Survived double, c double")
     assert correlations(df, "Survived", ["c"]).first()[0] is None
