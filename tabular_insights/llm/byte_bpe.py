@@ -220,6 +220,7 @@ def encode_checked(text: Column, rank_lines: bytes) -> Column:
             ids = encoder.encode(text)
             same.append(encoder.decode(ids) == text.encode())
             found.append(np.array(ids, np.int32))
+        pa.default_memory_pool().release_unused()  # of the batch before, and of earlier tasks
         return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
 
     return F.arrow_udf(encode, "token_ids array<int>, round_trip boolean")(text)

@@ -39,16 +39,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
-_powers: dict[int, np.ndarray] = {}
 
 
 def _powers_of(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.cumprod(steps, dtype=np.uint64)
-    return known[:n]
+    """1, base, base^2 and so on. Made anew for each slice: kept tables would add up in idle workers."""
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
 
 class Words(NamedTuple):
@@ -73,13 +70,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges holding about ``size`` bytes each; a longer text is a range of its own.
-    Memory of the work per range is bounded by that size or the longest text."""
+    Memory of the work per range is bounded by that size or the longest text, and what Arrow
+    no longer uses goes back to the system at the end, as workers outlive their tasks."""
     _, offsets = utf8(column)
     at, n = 0, len(column)
     while at < n:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
         yield at, min(to, n)
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def cut_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Words:
