@@ -165,6 +165,17 @@ def append_new_quarantined(spark: SparkSession, quarantined: DataFrame, path: st
     quarantined.write.mode("append").parquet(path)
 
 
+def retracted_path(labelled_root: str) -> str:
+    """Where a labelled manifest keeps the names of files taken back out of it."""
+    return f"{labelled_root.rstrip('/')}/retracted"
+
+
+def retracted_files(spark: SparkSession, labelled_root: str) -> DataFrame | None:
+    """The ``file_name`` of each file taken back out of the manifest, or None if there was never one."""
+    names = read_if_present(spark, retracted_path(labelled_root), "file_name string")
+    return None if names is None else names.distinct()
+
+
 def ingest_manifests(
     spark: SparkSession,
     landing_path: str,
@@ -176,9 +187,13 @@ def ingest_manifests(
     and unlabelled snapshot tables: quarantine invalid lines (appended to
     ``quarantine_path``), upsert the newest version of each passenger, and
     commit each merged table as a new snapshot, all or nothing. A table whose
-    root is None is left out."""
+    root is None is left out, and so are files retracted from the labelled one."""
+    landed = spark.read.parquet(landing_path)
+    retracted = None if labelled_root is None else retracted_files(spark, labelled_root)
+    if retracted is not None:
+        landed = landed.join(retracted, "file_name", "left_anti")
     # Parsed once for the quarantine and the versions, which serve both merges.
-    staged = staged_lines(spark.read.parquet(landing_path)).persist()
+    staged = staged_lines(landed).persist()
     newest = newest_staged(staged).persist()
     results = []
     try:
