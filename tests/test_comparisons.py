@@ -96,6 +96,16 @@ def test_similar_pairs_find_all_within_two_edits(spark):
     assert got == {(a, b): distance(a, b) for a in left for b in right if distance(a, b) <= 2}
 
 
+def test_similar_pairs_of_any_group_size_without_a_broadcast(spark, capsys):
+    names = [f"{a}{b}{c}" for a in "abcde" for b in "xyz" for c in ("", "pq", "pqrs")]  # made up; 45 names, so more than a text has keys
+    rows = [(name, "many") for name in names] + [(name, "few") for name in names[:20]]
+    left, right = spark.createDataFrame(rows[::2], "name string, ticket string"), spark.createDataFrame(rows, "name string, ticket string")
+    pairs = similar_pairs(left, right, "name", ["ticket"])
+    assert sorted(map(tuple, pairs.collect())) == sorted((t, a, b, distance(a, b)) for a, t in rows[::2] for b, u in rows if t == u and distance(a, b) <= 2)
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_distribution_distance(spark):
     draw = np.random.default_rng(6)
     groups = [(g, f, float(v)) for g in "ab" for f in ("p", "q") for v in draw.integers(0, 30, 50) / (1 + (g == "a"))] + [("c", "p", 3.0), ("c", "only here", 1.0)]
