@@ -4,13 +4,17 @@ Any byte string has exactly one BPE encoding, and so has each of its prefixes. I
 enough to store the last token of every prefix: the encoding of a prefix is that token
 after the encoding of what precedes it. A token may end a prefix only if it is compatible
 with the last token before it, that is if BPE keeps the pair apart. Appending bytes extends
-the table, and an edit recomputes it only from where the bytes changed."""
+the table, and an edit recomputes it only from where the bytes changed. Pieces that are
+only encoded need no table: of their prefixes, just those that the search reaches count."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
 import os
+import re
+import sys
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -21,10 +25,28 @@ from pyspark.sql import functions as F
 
 #: How texts are cut before encoding; no token crosses a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A worker forgets its encoded pieces prefixes or token pairs when it has this many; results don't depend on it.
-REMEMBERED_PIECES = 300_000
-#: Longer pieces get a prefix table of their own.
-SHARED_BYTES = 100
+#: How many encoded pieces, and how many token pairs, a worker remembers at most; results don't depend on it.
+REMEMBERED_PIECES = 500_000
+#: Longer pieces are not remembered.
+REMEMBERED_BYTES = 100
+#: So many bytes tell how long a token may begin with them.
+FIRST_BYTES = 4
+
+
+@cache
+def _cutter(pattern: str) -> Callable[[str], list[str]]:
+    """``findall`` of a split pattern. The standard library cuts three times as fast as ``regex``, but has to be told which characters
+    are letters, numbers and white space; ``regex`` says it, so that both cut alike."""
+    if pattern != SPLIT_PATTERN:
+        return regex.compile(pattern).findall
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    letter, number, space = (
+        "".join(f"\\U{ord(run[0]):08x}-\\U{ord(run[-1]):08x}" for run in regex.findall(f"{kind}+", every)) for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    pattern = pattern.replace(r"[^\s\p{L}\p{N}]", f"[^{space}{letter}{number}]")
+    for kind, known in ((r"\p{L}", f"[{letter}]"), (r"\p{N}", f"[{number}]"), (r"\S", f"[^{space}]"), (r"\s", f"[{space}]")):
+        pattern = pattern.replace(kind, known)
+    return re.compile(pattern).findall
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -39,10 +61,20 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.pairs: dict[int, bool] = {}
         #: The two tokens whose merge makes each longer token. One that merging never makes can only stand for a whole piece.
         self.halves = {token: parts for token in ranks if len(token) > 1 and len(parts := self.merge(token, 2)) == 2}
-        self.usable = self.halves.keys() | {token for token in ranks if len(token) == 1}
+        self.usable = {token: rank for token, rank in ranks.items() if len(token) == 1 or token in self.halves}
+        #: The longest other token that each one begins with: its rank and length.
+        self.shorter: dict[int, tuple[int, int]] = {}
+        #: The length of the longest token with the same first bytes.
+        self.reach: dict[bytes, int] = {}
+        for token, rank in self.usable.items():
+            for end in range(len(token) - 1, 0, -1):
+                if token[:end] in self.usable:
+                    self.shorter[rank] = self.usable[token[:end]], end
+                    break
+            self.reach[token[:FIRST_BYTES]] = max(self.reach.get(token[:FIRST_BYTES], 0), len(token))
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Plain BPE of a short string: join the pair of lowest rank, leftmost first, down to ``parts_left`` parts."""
@@ -61,13 +93,45 @@ class Vocabulary:
 
         Undo their merges from the latest on. If at some point the parts that touch could
         have merged before the merge just undone, BPE would have joined them instead."""
-        known = self.pairs.get((left, right))
+        return self.apart(self.ranks[left], self.ranks[right])
+
+    def apart(self, left: int, right: int) -> bool:
+        """:meth:`compatible` for the ranks of two tokens."""
+        pair = left << 32 | right
+        known = self.pairs.get(pair)
         if known is None:
             if len(self.pairs) >= REMEMBERED_PIECES:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self._stay_apart(left, right)
+            known = self.pairs[pair] = self._stay_apart(self.tokens[left], self.tokens[right])
         return known
 
+    def encode(self, data: bytes) -> list[int]:
+        """Token ids of a whole piece: take the longest token that is compatible with the one before it, and step back where none is.
+
+        Each prefix has only one encoding, so one that led nowhere is never tried again."""
+        usable, shorter, reach, pairs = self.usable, self.shorter, self.reach, self.pairs
+        at, size, ids, starts, nowhere = 0, len(data), [], [], set()
+        while at < size:
+            end = at + reach.get(data[at : at + FIRST_BYTES], FIRST_BYTES - 1)
+            if end > size:
+                end = size
+            while end > at and data[at:end] not in usable:
+                end -= 1
+            rank, length = usable.get(data[at:end]), end - at
+            while length and (at + length in nowhere or ids and not (pairs.get(ids[-1] << 32 | rank) or self.apart(ids[-1], rank))):
+                rank, length = shorter.get(rank, (0, 0))
+            if length:
+                ids.append(rank)
+                starts.append(at)
+                at += length
+            elif ids:
+                nowhere.add(at)
+                ids.pop()
+                at = starts.pop()
+            else:
+                raise ValueError(f"the vocabulary has no tokens for {data!r}")
+        return ids
+
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
         ranks, before = self.ranks, float("inf")
         while True:
@@ -130,56 +194,31 @@ class PrefixTable:
 class _Pieces(dict):
     """Decimal ids, comma-joined, of pieces of text; encodes those it has not met.
 
-    Pieces share their prefixes: ``last`` holds the last token of each prefix met in any of them."""
+    When half of the room is taken, its pieces become the older ones; of these, only those that are met again stay."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self.vocabulary, self.last = vocabulary, {b"": b""}
+        self.vocabulary, self.older = vocabulary, {}
 
     def __missing__(self, piece: str) -> str:
-        data, ranks = piece.encode(), self.vocabulary.ranks
-        if data in ranks:
-            ids = str(ranks[data])
-        elif len(data) > SHARED_BYTES:
-            return ",".join(map(str, PrefixTable(self.vocabulary, data).encode()))
-        else:
-            ids = ",".join(map(str, self._encode(data)))
-        if len(self) >= REMEMBERED_PIECES:
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            data, ranks = piece.encode(), self.vocabulary.ranks
+            ids = str(ranks[data]) if data in ranks else ",".join(map(str, self.vocabulary.encode(data)))
+            if len(data) > REMEMBERED_BYTES:
+                return ids
+        if len(self) >= REMEMBERED_PIECES // 2:
+            self.older = dict(self)
             self.clear()
         self[piece] = ids
         return ids
 
-    def _encode(self, data: bytes) -> list[int]:
-        words, ranks = self.vocabulary, self.vocabulary.ranks
-        if len(self.last) >= REMEMBERED_PIECES:
-            self.last = {b"": b""}
-        last, known, usable, pairs = self.last, len(data), words.usable, words.pairs
-        while data[:known] not in last:
-            known -= 1
-        for end in range(known + 1, len(data) + 1):
-            for start in range(max(0, end - words.longest), end):
-                token = data[start:end]
-                if token not in usable:
-                    continue
-                pair = (last[data[:start]], token)
-                if not start or pairs.get(pair) or pair not in pairs and words.compatible(*pair):
-                    last[data[:end]] = token
-                    break
-            else:
-                raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
-        ids = []
-        while data:
-            token = last[data]
-            ids.append(ranks[token])
-            data = data[: -len(token)]
-        return ids[::-1]
-
 
 class Encoder:
-    """Encodes whole texts: cut by the split pattern, then each piece by its prefix table."""
+    """Encodes whole texts: cut by the split pattern, then piece by piece."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.cut = regex.compile(pattern).findall
+        self.cut = _cutter(pattern)
         self.vocabulary = Vocabulary(ranks)
         self.pieces = _Pieces(self.vocabulary)
         self.by_decimal = {str(rank): token for token, rank in ranks.items()}

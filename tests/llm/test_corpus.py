@@ -2,8 +2,10 @@
 
 import random
 import re
+import sys
 
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -144,6 +146,23 @@ def test_tokens_equal_the_common_encoder(encoder):
         assert ids == theirs.encode_ordinary(text) and ours.decode(ids) == text.encode()
 
 
+def test_texts_are_cut_by_the_split_pattern():
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    shuffled = "".join(random.Random(3).sample(every, len(every)))
+    for text in (every, shuffled, "it's  \x1c\x85 a\u3000 \n"):
+        assert byte_bpe.Encoder({}).cut(text) == regex.findall(byte_bpe.SPLIT_PATTERN, text)
+
+
+def test_pieces_met_again_are_encoded_once(encoder, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_PIECES", 40)
+    words, searched = encoder[0].vocabulary, []
+    monkeypatch.setattr(words, "encode", lambda data: searched.append(data) or type(words).encode(words, data))
+    pieces = byte_bpe._Pieces(words)
+    for i in range(200):  # made-up words
+        assert pieces["qzxqzx"] == ",".join(map(str, encoder[1].encode_ordinary("qzxqzx"))) and pieces[f"qzx{i}jq"]
+    assert searched.count(b"qzxqzx") == 1 and len(pieces) + len(pieces.older) <= 40
+
+
 def test_appends_and_edits_are_exact(encoder):
     words, draw = encoder[0].vocabulary, random.Random(4)
     table = byte_bpe.PrefixTable(words)
