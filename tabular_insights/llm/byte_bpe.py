@@ -14,7 +14,7 @@ import hashlib
 import os
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -213,6 +213,12 @@ class _Pieces(dict):
         self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of all pieces and token pairs."""
+        self.older = {}
+        self.clear()
+        self.vocabulary.pairs.clear()
+
 
 class Encoder:
     """Encodes whole texts: cut by the split pattern, then piece by piece."""
@@ -250,17 +256,22 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def encode_checked(text: Column, rank_lines: bytes) -> Column:
-    """A struct of ``token_ids`` and ``round_trip``, whether decoding them gives the text back; null text has no tokens."""
+    """A struct of ``token_ids`` and ``round_trip``, whether decoding them gives the text back; null text has no tokens.
 
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, found, same = _encoder(rank_lines), [], []
-        for value in texts:
-            text = value.as_py() or ""
-            ids = encoder.encode(text)
-            same.append(encoder.decode(ids) == text.encode())
-            found.append(np.array(ids, np.int32))
-        pa.default_memory_pool().release_unused()  # of the batch before, and of earlier tasks
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
+    Workers outlive their tasks, so each task forgets its pieces at the end."""
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(rank_lines)
+        for texts in batches:
+            found, same = [], []
+            for value in texts:
+                text = value.as_py() or ""
+                ids = encoder.encode(text)
+                same.append(encoder.decode(ids) == text.encode())
+                found.append(np.array(ids, np.int32))
+            pa.default_memory_pool().release_unused()  # of the batch before, and of earlier tasks
+            yield pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["token_ids", "round_trip"])
+        encoder.pieces.forget()
 
     return F.arrow_udf(encode, "token_ids array<int>, round_trip boolean")(text)
 

@@ -163,6 +163,14 @@ def test_pieces_met_again_are_encoded_once(encoder, monkeypatch):
     assert searched.count(b"qzxqzx") == 1 and len(pieces) + len(pieces.older) <= 40
 
 
+def test_forgotten_pieces_free_their_memory_and_come_back_alike(encoder):
+    ours = encoder[0]
+    before = ours.encode("made-up wordsqzx")
+    ours.pieces.forget()
+    assert not (ours.pieces or ours.pieces.older or ours.vocabulary.pairs)
+    assert ours.encode("made-up wordsqzx") == before
+
+
 def test_appends_and_edits_are_exact(encoder):
     words, draw = encoder[0].vocabulary, random.Random(4)
     table = byte_bpe.PrefixTable(words)
