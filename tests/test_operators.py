@@ -18,6 +18,7 @@ from tabular_insights.operators.evaluation import (
 from tabular_insights.operators.features import fit_category_index, fit_preprocessing
 from tabular_insights.operators.ranking import cumulative_sum, ordinal_positions
 from tabular_insights.operators.segments import correlation_matrix, correlations
+from tabular_insights.operators.upsert import merge_newest
 
 
 def test_distribution_of_four_values(spark):
@@ -205,6 +206,21 @@ def test_hot_id_pairs_are_counted_not_built(spark):
         assert not any("Exchange" in line for line in below), plan
 
 
+def test_merge_decides_every_key_and_reads_whole_rows_once(spark, tmp_path):
+    rows = [(1, "kept", 5), (2, "old", 1), (3, "newer", 9), (4, "unversioned", None), (None, "no key", 1)]
+    spark.createDataFrame(rows, "k long, name string, v int").write.parquet(str(tmp_path / "current"))
+    versioned = F.when(F.col("v").isNotNull(), F.struct("v")).alias("_version")
+    current = spark.read.parquet(str(tmp_path / "current")).dropDuplicates(["k"]).select("k", "name", versioned)
+    updates = spark.createDataFrame([(k, f"update {k}", 4) for k in (2, 3, 4, 6)], "k long, name string, v int")
+    merged = merge_newest(current, updates.select("k", "name", F.struct("v").alias("_version")), "k", ["k", "name"], [])
+    got = {r["k"]: (r["name"], r["_version"]["v"]) for r in merged.collect()}
+    assert merged.count() == 6 and got == {
+        1: ("kept", 5), 2: ("update 2", 4), 3: ("newer", 9), 4: ("update 4", 4), None: ("no key", 1), 6: ("update 6", 4)
+    }
+    scans = [line for line in merged._jdf.queryExecution().sparkPlan().toString().split("\n") if "FileScan" in line]
+    assert sum("name:string" in line for line in scans) == 1, scans
+
+
 def test_integer_column_gets_the_unrounded_mean(spark):
     from tabular_insights.operators.features import fill_with_means, fit_means
 
